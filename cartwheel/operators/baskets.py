@@ -200,3 +200,80 @@ def basket_training_set(features: DataFrame) -> DataFrame:
     return pos.unionByName(neg).select(
         "seed_prod", "basket_num", "label", "target_prod", "basket_spend", "basket_items", "dow"
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables), in the plain
+# line-level shape: line self-joins and per-seed subqueries.
+
+_LINE_PAIRS_SQL = """
+SELECT t1.product_num AS product_a, t2.product_num AS product_b,
+       concat(coalesce(min(p1.department), ''), ' & ', coalesce(min(p2.department), '')) AS pair,
+       count(*) AS cnt
+FROM transactions t1
+JOIN transactions t2 ON t1.basket_num = t2.basket_num AND t1.product_num < t2.product_num
+JOIN products p1 ON t1.product_num = p1.product_num
+JOIN products p2 ON t2.product_num = p2.product_num
+GROUP BY t1.product_num, t2.product_num
+"""
+
+PRODUCT_PAIR_COUNTS_SQL = _LINE_PAIRS_SQL
+
+TOP_PRODUCT_PAIRS_SQL = f"""
+SELECT * FROM ({_LINE_PAIRS_SQL}) ORDER BY cnt DESC, product_a, product_b LIMIT 15
+"""
+
+BASKET_SUMMARY_SQL = """
+SELECT basket_num, sum(spend) AS basket_spend, count(*) AS basket_items,
+       min(purchase) AS first_purchase, dayname(min(purchase)) AS dow
+FROM transactions GROUP BY basket_num
+"""
+
+_SEEDS_SQL = """
+seeds AS (SELECT product_num AS seed_prod FROM transactions
+          GROUP BY product_num ORDER BY count(*) DESC, product_num LIMIT 40)
+"""
+
+SEED_BASKET_FEATURES_SQL = f"""
+WITH {_SEEDS_SQL},
+seed_baskets AS (SELECT DISTINCT s.seed_prod, t.basket_num
+                 FROM transactions t JOIN seeds s ON t.product_num = s.seed_prod)
+SELECT sb.seed_prod, sb.basket_num,
+       max(CASE WHEN t.product_num <> sb.seed_prod THEN t.product_num END) AS target_prod,
+       CAST(sum(t.spend) AS DOUBLE) AS basket_spend, count(*) AS basket_items,
+       dayname(min(t.purchase)) AS dow
+FROM seed_baskets sb JOIN transactions t ON t.basket_num = sb.basket_num
+GROUP BY sb.seed_prod, sb.basket_num
+"""
+
+BASKET_TRAINING_SET_SQL = f"""
+WITH f AS ({SEED_BASKET_FEATURES_SQL})
+SELECT seed_prod, basket_num, 1 AS label, target_prod, basket_spend, basket_items, dow FROM f
+UNION ALL
+SELECT seed_prod, basket_num, 0 AS label, -1 AS target_prod, basket_spend, basket_items, dow FROM f
+"""
+
+ATTACH_PROBABILITY_SQL = f"""
+WITH {_SEEDS_SQL},
+seed_baskets AS (SELECT DISTINCT s.seed_prod, t.basket_num
+                 FROM transactions t JOIN seeds s ON t.product_num = s.seed_prod),
+totals AS (SELECT seed_prod, count(*) AS n FROM seed_baskets GROUP BY seed_prod),
+items AS (SELECT DISTINCT basket_num, product_num FROM transactions)
+SELECT sb.seed_prod, i.product_num AS target_prod, CAST(count(*) AS DOUBLE) / any_value(tt.n) AS prob_attach
+FROM seed_baskets sb
+JOIN items i ON i.basket_num = sb.basket_num AND i.product_num <> sb.seed_prod
+JOIN totals tt ON tt.seed_prod = sb.seed_prod
+GROUP BY sb.seed_prod, i.product_num
+"""
+
+ATTACH_TOP_TARGETS_SQL = f"""
+SELECT * FROM (
+  SELECT seed_prod, target_prod, prob_attach,
+         CAST(row_number() OVER (PARTITION BY seed_prod ORDER BY prob_attach DESC, target_prod) AS INTEGER) AS rank
+  FROM ({ATTACH_PROBABILITY_SQL}))
+WHERE rank <= 10
+"""
+
+CROSS_SELL_CANDIDATES_SQL = f"""
+WITH {_SEEDS_SQL}
+SELECT a.seed_prod, b.seed_prod AS target_prod FROM seeds a, seeds b WHERE a.seed_prod <> b.seed_prod
+"""

@@ -154,3 +154,70 @@ def transactions_summary(tx: DataFrame) -> DataFrame:
         F.min("purchase").alias("first_purchase"),
         F.max("purchase").alias("last_purchase"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each
+# report returns, written in the plain line-level shape so that it checks the
+# aggregate-before-join plans above independently.
+
+HOUSEHOLD_SEARCH_SQL = """
+SELECT t.hshd_num, t.basket_num, t.purchase, t.product_num, p.department, p.commodity
+FROM transactions t JOIN products p ON t.product_num = p.product_num
+WHERE t.hshd_num = 10
+ORDER BY t.purchase DESC, t.basket_num NULLS FIRST, t.product_num NULLS FIRST,
+         p.department NULLS FIRST, p.commodity NULLS FIRST
+LIMIT 100
+"""
+
+HOUSEHOLD_RECENT_LINES_SQL = """
+SELECT * FROM (
+  SELECT t.hshd_num,
+         CAST(row_number() OVER (PARTITION BY t.hshd_num ORDER BY t.purchase DESC, t.basket_num NULLS FIRST,
+              t.product_num NULLS FIRST, p.department NULLS FIRST, p.commodity NULLS FIRST) AS INTEGER) AS line_rank,
+         t.basket_num, t.purchase, t.product_num, p.department, p.commodity
+  FROM transactions t JOIN products p ON t.product_num = p.product_num)
+WHERE line_rank <= 100
+"""
+
+HOUSEHOLD_DETAIL_SQL = """
+SELECT t.hshd_num, t.basket_num, t.purchase AS date, t.product_num, p.department, p.commodity,
+       t.spend, t.units, t.store_r, t.week_num, t.year,
+       h.l, h.age_range, h.marital, h.income_range, h.homeowner, h.hshd_composition, h.hh_size, h.children
+FROM transactions t
+JOIN products p ON t.product_num = p.product_num
+JOIN households h ON t.hshd_num = h.hshd_num
+WHERE t.hshd_num = 10
+ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST, 6 NULLS FIRST
+"""
+
+WEEKLY_SPEND_SQL = """
+SELECT concat(coalesce(CAST(year AS VARCHAR), ''), '-',
+              coalesce(right('0' || CAST(week_num AS VARCHAR), 2), '')) AS period,
+       sum(spend) AS total
+FROM transactions
+GROUP BY year, week_num
+ORDER BY year NULLS FIRST, week_num NULLS FIRST
+"""
+
+TOP_DEPARTMENTS_SQL = """
+SELECT p.department, sum(t.spend) AS total
+FROM transactions t JOIN products p ON t.product_num = p.product_num
+GROUP BY p.department
+ORDER BY total DESC NULLS LAST, p.department ASC NULLS FIRST
+LIMIT 10
+"""
+
+TOP_PRODUCTS_SQL = """
+SELECT product_num, count(*) AS line_count
+FROM transactions GROUP BY product_num
+ORDER BY line_count DESC, product_num
+LIMIT 40
+"""
+
+TRANSACTIONS_SUMMARY_SQL = """
+SELECT count(*) AS lines, count(DISTINCT basket_num) AS baskets, count(DISTINCT hshd_num) AS households,
+       count(DISTINCT product_num) AS products, sum(spend) AS total_spend,
+       count(*) FILTER (WHERE spend IS NULL) AS null_spend,
+       min(purchase) AS first_purchase, max(purchase) AS last_purchase
+FROM transactions
+"""
