@@ -70,48 +70,64 @@ def quantile_bucket(df: DataFrame, by: list[str], col: str, buckets: int = DEFAU
     return df.withColumn(name, F.size(F.filter(literal, lambda c: c < value)))
 
 
-def exact_median(df: DataFrame, col: str, by: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact median of ``col`` per ``by`` group, as ``median`` (DOUBLE).
+def exact_median(df: DataFrame, col: str, by: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> list:
+    """Exact median of ``col`` per ``by`` group, gathered as rows of
+    (``by``..., ``median``) with the median as DOUBLE.
 
     NULLs are ignored; an even count gives the mean of the two middle values;
     a group with no value has no row. Values are first counted per distinct
-    value, then ranked with bucketed running totals, so no task holds a whole
-    group.
+    value (kept in memory for the few passes that follow), then ranked with
+    bucketed running totals, so no task holds a whole group. Only one row per
+    group comes back to the driver.
     """
     by = list(by or [])
     vals = df.select(*by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = counted.groupBy(*by).agg(F.sum("_n").alias("_size"))
-    bucketed = quantile_bucket(counted, by, "_v", buckets)
-    ranked = prefix_totals(bucketed, by, "_bucket", ["_v"], "_n", "_before")
-    if by:
-        with_size = ranked.join(sizes, by)
-    else:
-        total = sizes.first()["_size"]
-        if total is None:
-            return ranked.select(F.lit(None).cast("double").alias("median")).limit(0)
-        with_size = ranked.withColumn("_size", F.lit(total))
-    lo_rank = F.floor((F.col("_size") + 1) / 2)
-    hi_rank = F.floor(F.col("_size") / 2) + 1
-
-    def covers(rank: Column) -> Column:
-        return (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_n"))
-
-    picked = with_size.filter(covers(lo_rank) | covers(hi_rank)).select(
-        *by,
-        F.when(covers(lo_rank), F.col("_v")).alias("_lo"),
-        F.when(covers(hi_rank), F.col("_v")).alias("_hi"),
-    )
-    return picked.groupBy(*by).agg(((F.max("_lo") + F.max("_hi")) / 2).alias("median"))
+    counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        fractions = [i / buckets for i in range(1, buckets)]
+        stats = counted.groupBy(*by).agg(
+            F.sum("_n").alias("_size"),
+            F.percentile_approx("_v", fractions, 10 * buckets).alias("_cuts"),
+        )
+        if by:
+            sized = counted.join(stats, by)
+        else:
+            row = stats.first()
+            if row is None or row["_size"] is None:
+                return []
+            sized = counted.withColumns(
+                {"_size": F.lit(row["_size"]), "_cuts": F.array(*[F.lit(p) for p in row["_cuts"]])}
+            )
+        value = F.col("_v")
+        bucketed = sized.withColumn("_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < value))).drop("_cuts")
+        ranked = prefix_totals(bucketed, by, "_bucket", ["_v"], "_n", "_before")
+        lo_rank = F.floor((F.col("_size") + 1) / 2)
+        hi_rank = F.floor(F.col("_size") / 2) + 1
+
+        def covers(rank: Column) -> Column:
+            return (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_n"))
+
+        picked = ranked.filter(covers(lo_rank) | covers(hi_rank)).select(
+            *by,
+            F.when(covers(lo_rank), F.col("_v")).alias("_lo"),
+            F.when(covers(hi_rank), F.col("_v")).alias("_hi"),
+        )
+        return picked.groupBy(*by).agg(((F.max("_lo") + F.max("_hi")) / 2).alias("median")).collect()
+    finally:
+        counted.unpersist()
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact median of each column over the whole frame, gathered to the driver.
 
-    One value per column comes back; a column without values maps to None.
+    The columns are stacked into (column name, value) rows and their medians
+    found together as one grouped median, so the frame is read once however
+    many columns there are. A column without values maps to None.
     """
-    out: dict[str, float | None] = {}
-    for c in cols:
-        row = exact_median(df, c).first()
-        out[c] = None if row is None else float(row["median"])
-    return out
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_value")) for c in cols])
+        ).alias("_cell")
+    ).select("_cell._col", "_cell._value")
+    found = {r["_col"]: float(r["median"]) for r in exact_median(stacked, "_value", by=["_col"])}
+    return {c: found.get(c) for c in cols}

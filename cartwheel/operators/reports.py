@@ -91,9 +91,9 @@ def household_detail(
         "hh_size",
         "children",
     )
-    return out.orderBy(
-        *[F.asc_nulls_first(c) for c in ("hshd_num", "basket_num", "date", "product_num", "department", "commodity")]
-    )
+    # The page's order, then every remaining column, so that lines equal in
+    # the page's keys still come out in one fixed order.
+    return out.orderBy(*[F.asc_nulls_first(c) for c in out.columns])
 
 
 def weekly_spend(tx: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ FROM transactions t
 JOIN products p ON t.product_num = p.product_num
 JOIN households h ON t.hshd_num = h.hshd_num
 WHERE t.hshd_num = 10
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST, 6 NULLS FIRST
+ORDER BY ALL NULLS FIRST
 """
 
 WEEKLY_SPEND_SQL = """

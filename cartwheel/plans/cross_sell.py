@@ -91,7 +91,7 @@ def fit_seed_models(
     train = split.filter(F.col("split") == "train")
     medians = {c: {} for c in NUMERIC}
     for c in NUMERIC:
-        for row in exact_median(train, c, by=["seed_prod"]).collect():
+        for row in exact_median(train, c, by=["seed_prod"]):
             medians[c][row["seed_prod"]] = row["median"]
     # One row per seed: the seed list is bounded by n_seeds.
     sizes = {
