@@ -20,9 +20,9 @@ from cartwheel.functions.columns import as_date, spend_as_double
 def churn_features(tx: DataFrame, as_of: str | dt.date = "2020-08-15", inactive_days: int = 56) -> DataFrame:
     """Spend, baskets, last purchase and recency per household; churn if recency > inactive_days.
 
-    This is the label as the original churn job defines it: it is a function
-    of ``recency_days``, which is also a feature. ``churn_features_forward``
-    is the leak-free frame.
+    The label is a function of ``recency_days``, which is also a feature, so
+    a model trained on this frame learns the rule back (its test AUC is near
+    1). ``churn_features_forward`` is the frame whose label is in the future.
     """
     per_basket = tx.groupBy("hshd_num", "basket_num").agg(
         F.sum("spend").alias("spend"), F.max("purchase").alias("last")

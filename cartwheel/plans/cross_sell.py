@@ -1,12 +1,13 @@
-"""Cross-sell, as the original job builds it: one boosted classifier per seed
-product, each scoring a fixed probe basket for every other seed.
+"""The model-based cross-sell table: one boosted classifier per seed product,
+each scoring a fixed probe basket (spend 20, 4 items, Saturday) for every
+other seed, keeping ten targets per seed.
 
 Its training rows pair every seed basket (label 1) with an exact copy
 labelled 0, and the target product is not a feature, so the models cannot
 tell the labels apart and every candidate of a seed receives the same probe
 score. The per-seed top ten is therefore decided by the tie-break (smallest
-target ids). The job is kept as specified; ``attach_probability`` in
-``operators.baskets`` is the recommender to use in practice.
+target ids). ``attach_probability`` in ``operators.baskets`` measures what
+the cross-sell page describes and is the recommender to use in practice.
 
 All seeds share one cached training frame; fits run from a small thread pool
 so that the many small Spark jobs of boosting overlap.
