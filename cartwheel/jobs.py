@@ -10,6 +10,7 @@ under a new folder inside the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from cartwheel.plans import clv as clv_plan
 from cartwheel.plans import cross_sell as cross_sell_plan
 from cartwheel.plans import dashboard as dashboard_plan
 from cartwheel.plans import refresh as refresh_plan
+from cartwheel.plans.modeling import write_json
 from cartwheel.session import job_folder
 from cartwheel.sources import store
 from cartwheel.sources.tables import (
@@ -33,6 +35,8 @@ from cartwheel.sources.tables import (
 )
 from cartwheel.sources.uploads import Uploads
 
+log = logging.getLogger("cartwheel")
+
 AS_OF = "2020-08-15"
 INACTIVE_DAYS = 56
 CUTOFF = "2019-08-17"
@@ -68,6 +72,10 @@ def top_departments(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return reports.top_departments(read_transactions(spark, tables_dir), read_products(spark, tables_dir), k)
 
 
+def department_weekly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.department_weekly_spend(read_transactions(spark, tables_dir), read_products(spark, tables_dir))
+
+
 def top_product_pairs(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     return baskets.top_product_pairs(read_transactions(spark, tables_dir), read_products(spark, tables_dir), k)
 
@@ -153,6 +161,11 @@ def attach_probability(spark: SparkSession, tables_dir: str, n_seeds: int = N_SE
     return baskets.attach_probability(tx, baskets.seed_products(tx, n_seeds))
 
 
+def attach_lift(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    tx = read_transactions(spark, tables_dir)
+    return baskets.attach_lift(tx, baskets.seed_products(tx, n_seeds))
+
+
 def attach_top_targets(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS, k: int = 10) -> DataFrame:
     return baskets.top_targets_per_seed(attach_probability(spark, tables_dir, n_seeds), k)
 
@@ -202,10 +215,22 @@ def upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def _report(spark: SparkSession, folder: str, job: str, report: dict) -> None:
+    """Keep a job's figures (metrics, row counts) next to its output."""
+    payload = {k: v for k, v in report.items() if isinstance(v, (int, float, str, dict, type(None)))}
+    # Display figures as the pages print them: MAE to cents, AUC to 3 places
+    # (Python's round is half-even, like Spark's bround).
+    for key, places in (("mae", 2), ("test_auc", 3)):
+        if isinstance(payload.get(key), float):
+            payload[f"{key}_display"] = round(payload[key], places)
+    write_json(spark, os.path.join(folder, "report.json"), payload)
+    log.info("%s: %s", job, payload)
+
+
 def _reload(spark: SparkSession, tables_dir: str, table: str, current: DataFrame) -> DataFrame:
-    result = refresh_plan.reload_table(
-        Uploads(read_upload_lines(spark, tables_dir)), table, current, job_folder(spark, f"reload_{table}")
-    )
+    folder = job_folder(spark, f"reload_{table}")
+    result = refresh_plan.reload_table(Uploads(read_upload_lines(spark, tables_dir)), table, current, folder)
+    _report(spark, folder, f"reload_{table}", {"upload_id": result.upload_id, "rows_loaded": result.rows_loaded})
     return result.table
 
 
@@ -237,7 +262,9 @@ def transactions_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_clv(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    table, _ = clv_plan.score_clv(clv_features(spark, tables_dir, cutoff), job_folder(spark, "score_clv"))
+    folder = job_folder(spark, "score_clv")
+    table, report = clv_plan.score_clv(clv_features(spark, tables_dir, cutoff), folder)
+    _report(spark, folder, "score_clv", report)
     return table
 
 
@@ -251,21 +278,24 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, _ = churn_plan.score_churn(churn_features(spark, tables_dir), job_folder(spark, "score_churn"))
+    folder = job_folder(spark, "score_churn")
+    table, report = churn_plan.score_churn(churn_features(spark, tables_dir), folder)
+    _report(spark, folder, "score_churn", report)
     return table
 
 
 def score_churn_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, _ = churn_plan.score_churn(
-        churn_features_forward(spark, tables_dir), job_folder(spark, "score_churn_forward")
-    )
+    folder = job_folder(spark, "score_churn_forward")
+    table, report = churn_plan.score_churn(churn_features_forward(spark, tables_dir), folder)
+    _report(spark, folder, "score_churn_forward", report)
     return table
 
 
 def score_cross_sell(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
-    table, _ = cross_sell_plan.score_cross_sell(
-        read_transactions(spark, tables_dir), job_folder(spark, "score_cross_sell"), n_seeds
-    )
+    folder = job_folder(spark, "score_cross_sell")
+    table, report = cross_sell_plan.score_cross_sell(read_transactions(spark, tables_dir), folder, n_seeds)
+    _report(spark, folder, "score_cross_sell", {"rows": report["rows"],
+                                                "auc": {str(k): v for k, v in report["auc"].items()}})
     return table
 
 

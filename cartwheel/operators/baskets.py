@@ -166,6 +166,27 @@ def attach_probability(tx: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def attach_lift(tx: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Attachment probability against the target's overall basket share.
+
+    ``target_share`` is the share of all baskets holding the target and
+    ``lift`` is ``prob_attach / target_share``: above 1 the seed makes the
+    target more likely, so products common everywhere stop topping every
+    seed's list. The basket total is one number, gathered to the driver.
+    """
+    basket_items = tx.select("basket_num", "product_num").distinct()
+    total = tx.select("basket_num").distinct().count()
+    share = basket_items.groupBy(F.col("product_num").alias("target_prod")).agg(
+        (F.count(F.lit(1)).cast("double") / F.lit(float(total))).alias("target_share")
+    )
+    return attach_probability(tx, seeds).join(share, "target_prod").select(
+        "seed_prod",
+        "target_prod",
+        "prob_attach",
+        "target_share",
+        (F.col("prob_attach") / F.col("target_share")).alias("lift"),
+    )
+
 def top_targets_per_seed(scores: DataFrame, k: int = 10) -> DataFrame:
     """Each seed's ``k`` best targets by prob_attach, ties by target id, with ``rank``.
 
@@ -277,3 +298,14 @@ CROSS_SELL_CANDIDATES_SQL = f"""
 WITH {_SEEDS_SQL}
 SELECT a.seed_prod, b.seed_prod AS target_prod FROM seeds a, seeds b WHERE a.seed_prod <> b.seed_prod
 """
+
+ATTACH_LIFT_SQL = f"""
+WITH a AS ({ATTACH_PROBABILITY_SQL}),
+share AS (
+  SELECT product_num AS target_prod,
+         CAST(count(DISTINCT basket_num) AS DOUBLE) / (SELECT count(DISTINCT basket_num) FROM transactions)
+           AS target_share
+  FROM transactions GROUP BY product_num)
+SELECT a.seed_prod, a.target_prod, a.prob_attach, share.target_share, a.prob_attach / share.target_share AS lift
+FROM a JOIN share ON a.target_prod = share.target_prod
+"""

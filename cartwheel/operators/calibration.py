@@ -37,7 +37,7 @@ def _softplus(f: Column) -> Column:
     return F.when(f > 0, f + F.log1p(F.exp(-f))).otherwise(F.log1p(F.exp(f)))
 
 
-def fit_platt(df: DataFrame, score: str, label: str, max_iter: int = 100, tol: float = 1e-12) -> Platt:
+def fit_platt(df: DataFrame, score: str, label: str, max_iter: int = 100, tol: float = 1e-10) -> Platt:
     """Fit A and B on the rows of ``df`` (label 1 positive, 0 negative)."""
     grouped = (
         df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("int").alias("y"))
@@ -54,21 +54,21 @@ def fit_platt(df: DataFrame, score: str, label: str, max_iter: int = 100, tol: f
         t_pos = (n_pos + 1.0) / (n_pos + 2.0)
         t_neg = 1.0 / (n_neg + 2.0)
 
-        def objective(a: float, b: float) -> float:
+        def evaluate(a: float, b: float) -> tuple[float, ...]:
+            """Objective, gradient and Hessian at (a, b), in one aggregation.
+
+            Row loss: log(1 + e^f) - (1 - t) f with f = a s + b; its first
+            derivative in f is t - p and its second p (1 - p).
+            """
             f = F.lit(a) * F.col("s") + F.lit(b)
-            # Row loss: log(1 + e^f) - (1 - t) f, summed per target.
+            p = F.when(f >= 0, F.exp(-f) / (1.0 + F.exp(-f))).otherwise(1.0 / (1.0 + F.exp(f)))
             loss = F.col("np") * (_softplus(f) - F.lit(1.0 - t_pos) * f) + F.col("nn") * (
                 _softplus(f) - F.lit(1.0 - t_neg) * f
             )
-            return float(grouped.agg(F.sum(loss)).first()[0])
-
-        def derivatives(a: float, b: float) -> tuple[float, float, float, float, float]:
-            f = F.lit(a) * F.col("s") + F.lit(b)
-            p = F.when(f >= 0, F.exp(-f) / (1.0 + F.exp(-f))).otherwise(1.0 / (1.0 + F.exp(f)))
-            # d loss / d f = t - p ; d2 loss / d f2 = p (1 - p)
             d1 = F.col("np") * (F.lit(t_pos) - p) + F.col("nn") * (F.lit(t_neg) - p)
             d2 = (F.col("np") + F.col("nn")) * p * (1.0 - p)
             row = grouped.agg(
+                F.sum(loss),
                 F.sum(d1 * F.col("s")),
                 F.sum(d1),
                 F.sum(d2 * F.col("s") * F.col("s")),
@@ -78,10 +78,10 @@ def fit_platt(df: DataFrame, score: str, label: str, max_iter: int = 100, tol: f
             return tuple(float(x) for x in row)
 
         a, b = 0.0, math.log((n_neg + 1.0) / (n_pos + 1.0))
-        fval = objective(a, b)
+        fval, ga, gb, h11, h12, h22 = evaluate(a, b)
+        scale = max(1.0, n_pos + n_neg)
         for _ in range(max_iter):
-            ga, gb, h11, h12, h22 = derivatives(a, b)
-            if abs(ga) < tol * max(1.0, n_pos + n_neg) and abs(gb) < tol * max(1.0, n_pos + n_neg):
+            if abs(ga) < tol * scale and abs(gb) < tol * scale:
                 break
             h11 += 1e-12
             h22 += 1e-12
@@ -90,15 +90,14 @@ def fit_platt(df: DataFrame, score: str, label: str, max_iter: int = 100, tol: f
             db = -(-h12 * ga + h11 * gb) / det
             slope = ga * da + gb * db
             step = 1.0
-            improved = False
             while step >= 1e-10:
-                na, nb = a + step * da, b + step * db
-                nf = objective(na, nb)
-                if nf < fval + 1e-4 * step * slope:
-                    a, b, fval, improved = na, nb, nf, True
+                cand = evaluate(a + step * da, b + step * db)
+                if cand[0] < fval + 1e-4 * step * slope:
+                    a, b = a + step * da, b + step * db
+                    fval, ga, gb, h11, h12, h22 = cand
                     break
                 step /= 2.0
-            if not improved:
+            else:
                 break
         return Platt(a, b)
     finally:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import reliable_checkpoint
+
 DEFAULT_BUCKETS = 256
 
 
@@ -59,7 +61,8 @@ def quantile_bucket(df: DataFrame, by: list[str], col: str, buckets: int = DEFAU
     value = F.col(col)
     bucket_expr = F.size(F.filter(F.col("_cuts"), lambda c: c < value))
     if by:
-        return df.join(cuts, by).withColumn(name, bucket_expr).drop("_cuts")
+        # Cut points are approximate: fixed once so every use sees the same.
+        return df.join(reliable_checkpoint(cuts), by).withColumn(name, bucket_expr).drop("_cuts")
     # Without groups there is one sketch: its cut points (buckets - 1 values)
     # come back to the driver and enter the plan as a literal array.
     row = cuts.first()
@@ -90,7 +93,8 @@ def exact_median(df: DataFrame, col: str, by: list[str] | None = None, buckets:
             F.percentile_approx("_v", fractions, 10 * buckets).alias("_cuts"),
         )
         if by:
-            sized = counted.join(stats, by)
+            # Cut points are approximate: fixed once so every use sees the same.
+            sized = counted.join(reliable_checkpoint(stats), by)
         else:
             row = stats.first()
             if row is None or row["_size"] is None:

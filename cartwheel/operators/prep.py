@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.ordering import exact_medians, prefix_totals
 
-HASH_BUCKET_BITS = 10  # 1024 hash-prefix buckets per stratum
+# 65,536 hash-prefix buckets per stratum: only non-empty buckets exist, so a
+# small stratum costs nothing extra, and a stratum of 10^10 rows still ranks
+# in window partitions of about 150,000 rows.
+HASH_BUCKET_BITS = 16
 
 
 def split_hash(seed: int, key_cols: list[str]) -> Column:
@@ -37,18 +40,19 @@ def ceil_fraction(n: Column, fraction: float) -> Column:
 
 def stratum_ranks(df: DataFrame, key_cols: list[str], strata: list[str], seed: int) -> DataFrame:
     """Add ``_rank`` (1-based position in seeded hash order within the stratum)
-    and ``_stratum_size``."""
+    and ``_stratum_size``. With no strata the whole frame is one stratum and
+    its size is counted once on the driver."""
     h = split_hash(seed, key_cols)
     hashed = df.withColumns(
         {"_h": h, "_hb": F.shiftrightunsigned(h, 64 - HASH_BUCKET_BITS), "_one": F.lit(1)}
     )
     ranked = prefix_totals(hashed, strata, "_hb", ["_h", *key_cols], "_one", "_before")
-    sizes = hashed.groupBy(*strata).agg(F.count(F.lit(1)).alias("_stratum_size"))
-    return (
-        ranked.join(sizes, strata)
-        .withColumn("_rank", F.col("_before") + F.lit(1))
-        .drop("_h", "_hb", "_one", "_before")
-    )
+    if strata:
+        sizes = hashed.groupBy(*strata).agg(F.count(F.lit(1)).alias("_stratum_size"))
+        ranked = ranked.join(sizes, strata)
+    else:
+        ranked = ranked.withColumn("_stratum_size", F.lit(df.count()))
+    return ranked.withColumn("_rank", F.col("_before") + F.lit(1)).drop("_h", "_hb", "_one", "_before")
 
 
 def split_holdout(
@@ -56,18 +60,11 @@ def split_holdout(
 ) -> DataFrame:
     """Add ``split``: 'test' for the first ceil(test_fraction x n) rows of each
     stratum in seeded hash order, 'train' for the rest."""
-    strata = list(strata or [])
-    if not strata:
-        df = df.withColumn("_all", F.lit(0))
-        groups = ["_all"]
-    else:
-        groups = strata
-    ranked = stratum_ranks(df, key_cols, groups, seed)
+    ranked = stratum_ranks(df, key_cols, list(strata or []), seed)
     n_test = ceil_fraction(F.col("_stratum_size"), test_fraction)
-    out = ranked.withColumn(
+    return ranked.withColumn(
         "split", F.when(F.col("_rank") <= n_test, F.lit("test")).otherwise(F.lit("train"))
     ).drop("_rank", "_stratum_size")
-    return out.drop("_all") if not strata else out
 
 
 def split_three_way(

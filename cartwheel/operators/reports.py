@@ -127,6 +127,20 @@ def top_departments(tx: DataFrame, products: DataFrame, k: int = 10) -> DataFram
     )
 
 
+def department_weekly_spend(tx: DataFrame, products: DataFrame) -> DataFrame:
+    """Spend per department and stored (year, week_num), labelled ``YYYY-WW``.
+
+    Lines are summed per (product, year, week) before the catalogue join, so
+    the join sees one row per product-week; departments group exactly as
+    stored. Ordered by year, week, then department, NULLs first.
+    """
+    per_product = tx.groupBy("product_num", "year", "week_num").agg(F.sum("spend").alias("spend"))
+    joined = per_product.join(products.select("product_num", "department"), "product_num")
+    agg = joined.groupBy("department", "year", "week_num").agg(F.sum("spend").alias("total"))
+    return agg.orderBy(
+        F.asc_nulls_first("year"), F.asc_nulls_first("week_num"), F.asc_nulls_first("department")
+    ).select("department", period_label(F.col("year"), F.col("week_num")).alias("period"), "total")
+
 def product_line_counts(tx: DataFrame) -> DataFrame:
     """Number of purchase lines per product, repeated lines counted each time."""
     return tx.groupBy("product_num").agg(F.count(F.lit(1)).alias("line_count"))
@@ -221,3 +235,13 @@ SELECT count(*) AS lines, count(DISTINCT basket_num) AS baskets, count(DISTINCT
        min(purchase) AS first_purchase, max(purchase) AS last_purchase
 FROM transactions
 """
+
+DEPARTMENT_WEEKLY_SPEND_SQL = """
+SELECT p.department,
+       concat(coalesce(CAST(t.year AS VARCHAR), ''), '-',
+              coalesce(right('0' || CAST(t.week_num AS VARCHAR), 2), '')) AS period,
+       sum(t.spend) AS total
+FROM transactions t JOIN products p ON t.product_num = p.product_num
+GROUP BY p.department, t.year, t.week_num
+ORDER BY t.year NULLS FIRST, t.week_num NULLS FIRST, p.department NULLS FIRST
+"""

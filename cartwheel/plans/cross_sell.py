@@ -15,6 +15,7 @@ so that the many small Spark jobs of boosting overlap.
 
 from __future__ import annotations
 
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -39,6 +40,10 @@ from cartwheel.plans.modeling import assembler, fill_stage, positive_probability
 from cartwheel.sources.store import publish_scores, read_current
 
 NUMERIC = ["basket_spend", "basket_items"]
+# Rows per partition of one seed's training frame. Boosting runs several small
+# Spark jobs per tree, so a seed's rows are packed into as few partitions as
+# this allows instead of being spread thinly over the whole frame's.
+ROWS_PER_PARTITION = 250_000
 PROBE = {"basket_spend": 20.0, "basket_items": 4, "dow": "Saturday"}
 
 
@@ -106,7 +111,10 @@ def fit_seed_models(
     )
 
     def fit_one(seed_prod: int) -> SeedModel:
-        rows = split.filter(F.col("seed_prod") == F.lit(seed_prod))
+        n_rows = sizes.get((seed_prod, "train"), 0) + sizes.get((seed_prod, "test"), 0)
+        rows = split.filter(F.col("seed_prod") == F.lit(seed_prod)).coalesce(
+            max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
+        )
         fills = {c: medians[c].get(seed_prod) for c in NUMERIC}
         model = seed_pipeline(fills, max_iter, max_depth, learning_rate, seed).fit(
             rows.filter(F.col("split") == "train")

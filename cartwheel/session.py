@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "cartwheel", master: str | None = None, **conf: str) -> SparkSession:
@@ -50,10 +50,22 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="cartwheel-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root) if not spark.sparkContext.getCheckpointDir() else None
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "cartwheel", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small results that several branches of a plan must see
+    identically, such as approximate quantile cut points, which could come
+    out differently if recomputed after an executor is lost.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -146,7 +146,7 @@ def valid_text(type_name: Column, value: Column) -> Column:
 def field_of(names: Column, fields: Column, column: str) -> Column:
     """The text of ``column`` in a line, by header name; NULL if absent or empty."""
     pos = F.array_position(names, F.lit(column))
-    raw = F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+    raw = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
     return F.when(raw != "", raw)
 
 

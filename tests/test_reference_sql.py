@@ -16,6 +16,8 @@ CASES = {
     "household_detail": (jobs.household_detail, reports.HOUSEHOLD_DETAIL_SQL),
     "weekly_spend": (jobs.weekly_spend, reports.WEEKLY_SPEND_SQL),
     "top_departments": (jobs.top_departments, reports.TOP_DEPARTMENTS_SQL),
+    "department_weekly_spend": (jobs.department_weekly_spend, reports.DEPARTMENT_WEEKLY_SPEND_SQL),
+    "attach_lift": (jobs.attach_lift, baskets.ATTACH_LIFT_SQL),
     "top_products": (jobs.top_products, reports.TOP_PRODUCTS_SQL),
     "transactions_summary": (jobs.transactions_summary, reports.TRANSACTIONS_SUMMARY_SQL),
     "top_product_pairs": (jobs.top_product_pairs, baskets.TOP_PRODUCT_PAIRS_SQL),
@@ -59,8 +61,6 @@ def _rows(rows, ordered):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_root):
     folder = os.path.join(data_root, request.param)
-    if not os.path.isdir(folder):
-        folder = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
     con = duckdb.connect()
     for t in ("transactions", "products", "households"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")

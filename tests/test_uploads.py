@@ -100,3 +100,12 @@ def test_reload_takes_last_accepted_upload(spark, lines, tx):
 def test_reload_without_uploads_keeps_table(spark, tx):
     empty = spark.createDataFrame([], schemas.UPLOAD_LINES)
     assert Uploads(empty).table_after_reloads("transactions", tx).count() == tx.count()
+
+
+def test_short_lines_of_keyed_tables_are_rejected_not_fatal(spark):
+    # made-up files: a products line shorter than its header, and a
+    # households line whose key column lies past the line's end
+    rows = _upload(30, "products", "p.csv", ["department,commodity,product_num", "A,B"]) + _upload(
+        31, "households", "h.csv", ["l,age_range,hshd_num", "Y"])
+    got = {r.upload_id: r.reason for r in validate_uploads(spark.createDataFrame(rows, schemas.UPLOAD_LINES)).collect()}
+    assert got == {30: "bad_field_count", 31: "bad_field_count"}
