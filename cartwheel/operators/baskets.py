@@ -214,14 +214,21 @@ def cross_sell_candidates(seeds: DataFrame) -> DataFrame:
 
 
 def basket_training_set(features: DataFrame) -> DataFrame:
-    """Seed-basket rows labelled 1, plus a copy of each labelled 0 with target -1."""
-    cols = ["seed_prod", "basket_num", "target_prod", "basket_spend", "basket_items", "dow"]
-    pos = features.select(*cols).withColumn("label", F.lit(1))
-    neg = features.select(*cols).withColumns({"label": F.lit(0), "target_prod": F.lit(-1).cast("bigint")})
-    return pos.unionByName(neg).select(
-        "seed_prod", "basket_num", "label", "target_prod", "basket_spend", "basket_items", "dow"
-    )
+    """Seed-basket rows labelled 1, plus a copy of each labelled 0 with target -1.
 
+    Each row is emitted twice by exploding a two-element label array, so the
+    features are computed once rather than once per copy.
+    """
+    doubled = features.withColumn("label", F.explode(F.array(F.lit(1), F.lit(0))))
+    return doubled.select(
+        "seed_prod",
+        "basket_num",
+        "label",
+        F.when(F.col("label") == 0, F.lit(-1).cast("bigint")).otherwise(F.col("target_prod")).alias("target_prod"),
+        "basket_spend",
+        "basket_items",
+        "dow",
+    )
 
 # Reference SQL (DuckDB, over views named after the tables), in the plain
 # line-level shape: line self-joins and per-seed subqueries.

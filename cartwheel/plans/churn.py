@@ -65,14 +65,14 @@ class CalibratedChurnModel:
         return scored.withColumn("churn_prob", self.platt.probability(F.col("_margin")))
 
     def save(self, path: str) -> str:
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         save_pipeline(self.pipeline, os.path.join(path, "trees"))
         write_json(spark, os.path.join(path, "calibration"), {"a": self.platt.a, "b": self.platt.b})
         return path
 
     @staticmethod
     def load(path: str) -> "CalibratedChurnModel":
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         params = read_json(spark, os.path.join(path, "calibration"))
         return CalibratedChurnModel(load_pipeline(os.path.join(path, "trees")), Platt(params["a"], params["b"]))
 
@@ -88,6 +88,10 @@ class ChurnFit:
 def fit_churn(frame: DataFrame, max_iter: int = 200, learning_rate: float = 0.05, seed: int = 42) -> ChurnFit:
     split = split_three_way(frame, ["hshd_num"], [LABEL], 0.4, 0.5, seed).persist()
     train = split.filter(F.col("split") == "train")
+    classes = {r[LABEL] for r in train.select(LABEL).distinct().collect()}
+    if classes != {0, 1}:
+        split.unpersist()
+        raise ValueError(f"churn training rows hold labels {sorted(classes)}; both 0 and 1 are needed")
     medians = exact_medians(train, FEATURES)
     trees = Pipeline(
         stages=[

@@ -104,7 +104,9 @@ def fit_seed_models(
         (r["seed_prod"], r["split"]): r["n"]
         for r in split.groupBy("seed_prod", "split").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    seeds = sorted({s for s, _ in sizes})
+    # A seed needs training rows of both labels; with a single basket its
+    # rows are all held out, so it gets no model and no recommendations.
+    seeds = sorted({s for s, part in sizes if part == "train"})
     probe = spark.createDataFrame(
         [(PROBE["basket_spend"], PROBE["basket_items"], PROBE["dow"])],
         "basket_spend double, basket_items bigint, dow string",

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import schemas
@@ -48,11 +49,12 @@ def reload_table(uploads: Uploads, table: str, current: DataFrame, folder: str)
 def append_transactions(base: DataFrame, staging: DataFrame, appended_dir: str) -> DataFrame:
     """Append staged upload rows to the stored table, partitioned by upload.
 
-    Re-appending an upload replaces its partition, so each lands once. The
-    result is the base table plus every appended row, columns by name.
+    Uploads already in the table are skipped, so each lands once and the
+    files readers see are never rewritten. The result is the base table plus
+    every appended row, columns by name.
     """
     cols = [f.name for f in schemas.TRANSACTIONS.fields]
-    store.append_partitions(staging.select("upload_id", *cols), appended_dir, "upload_id")
+    store.append_new_partitions(staging.select("upload_id", *cols), appended_dir, "upload_id")
     appended = store.read_partitioned(base.sparkSession, appended_dir)
     if appended is None:
         return base.select(*cols)
@@ -71,7 +73,8 @@ def nightly_refresh(
     """Reload the source tables from accepted uploads, then rebuild the
     lifetime value, churn and cross-sell scores and models in turn.
 
-    Returns one report row per step: ``step, table, rows, metric``.
+    Returns one report row per step: ``step, table, rows, metric, status``;
+    for a reload the metric is the winning upload id.
     """
     from cartwheel.plans.churn import score_churn
     from cartwheel.plans.clv import score_clv
@@ -84,12 +87,20 @@ def nightly_refresh(
     for table in ("transactions", "products", "households"):
         result = reload_table(uploads, table, current[table], os.path.join(folder, "tables"))
         current[table] = result.table
-        report.append(("reload", table, result.rows_loaded, None if result.upload_id is None else float(result.upload_id)))
+        report.append(("reload", table, result.rows_loaded,
+                       None if result.upload_id is None else float(result.upload_id), "ok"))
     tx = current["transactions"]
-    _, clv_report = score_clv(clv_features(tx), folder)
-    report.append(("score", "clv_scores", clv_report["rows"], clv_report["mae"]))
-    _, churn_report = score_churn(churn_features(tx), folder)
-    report.append(("score", "churn_scores", churn_report["rows"], churn_report["test_auc"]))
-    _, cs_report = score_cross_sell(tx, folder, cross_sell_seeds)
-    report.append(("score", "cross_sell", cs_report["rows"], None))
-    return spark.createDataFrame(report, "step string, table string, rows bigint, metric double")
+    steps = [
+        ("clv_scores", lambda: score_clv(clv_features(tx), folder), "mae"),
+        ("churn_scores", lambda: score_churn(churn_features(tx), folder), "test_auc"),
+        ("cross_sell", lambda: score_cross_sell(tx, folder, cross_sell_seeds), None),
+    ]
+    for table, run, metric in steps:
+        # A model step that cannot train (too few rows after a reload, say)
+        # is reported and the next step still runs.
+        try:
+            _, step_report = run()
+            report.append(("score", table, step_report["rows"], step_report.get(metric) if metric else None, "ok"))
+        except (ValueError, RuntimeError, PySparkException) as err:
+            report.append(("score", table, None, None, f"failed: {err}"[:500]))
+    return spark.createDataFrame(report, "step string, table string, rows bigint, metric double, status string")

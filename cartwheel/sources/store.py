@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 
@@ -137,3 +138,40 @@ def read_partitioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
     if not fs.exists(hpath):
         return None
     return spark.read.parquet(table_dir)
+
+
+def partition_values(spark: SparkSession, table_dir: str, partition_col: str) -> list[str]:
+    """Values of ``partition_col`` that have a folder in ``table_dir``."""
+    fs, hpath, _ = _fs(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{partition_col}="
+    return [
+        s.getPath().getName()[len(prefix):]
+        for s in fs.listStatus(hpath)
+        if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    ]
+
+
+def append_new_partitions(df: DataFrame, table_dir: str, partition_col: str) -> int:
+    """Append the partitions of ``df`` that ``table_dir`` does not hold yet.
+
+    Existing files are never rewritten, so readers of the table are never
+    disturbed, and a batch (an upload, say) that was appended before is
+    skipped: each lands at most once. Spark's commit protocol moves a job's
+    files into place only when the job succeeds. Returns the number of new
+    partition values written.
+    """
+    spark = df.sparkSession
+    present = partition_values(spark, table_dir, partition_col)
+    field = df.schema[partition_col]
+    fresh = df
+    if present:
+        done = spark.createDataFrame([(v,) for v in present], f"{partition_col} string").select(
+            F.col(partition_col).cast(field.dataType).alias(partition_col)
+        )
+        fresh = df.join(done, partition_col, "left_anti")
+    keys = fresh.select(partition_col).distinct().count()
+    if keys:
+        fresh.write.mode("append").partitionBy(partition_col).parquet(table_dir)
+    return keys

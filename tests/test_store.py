@@ -40,3 +40,15 @@ def test_append_partitions_lands_each_batch_once(spark, scratch):
     store.append_partitions(batch, table, "upload_id")
     store.append_partitions(spark.createDataFrame([(8, 3)], "upload_id bigint, v int"), table, "upload_id")
     assert sorted(r.v for r in store.read_partitioned(spark, table).collect()) == [1, 2, 3]
+
+
+def test_append_new_partitions_never_rewrites(spark, scratch):
+    table = os.path.join(scratch, "log")
+    batch = spark.createDataFrame([(7, 1), (7, 2)], "upload_id bigint, v int")
+    assert store.append_new_partitions(batch, table, "upload_id") == 1
+    reader = store.read_partitioned(spark, table)
+    assert store.append_new_partitions(batch.unionByName(spark.createDataFrame([(8, 3)], "upload_id bigint, v int")),
+                                       table, "upload_id") == 1
+    # a reader opened before the second append still reads its files
+    assert sorted(r.v for r in reader.collect()) == [1, 2]
+    assert sorted(r.v for r in store.read_partitioned(spark, table).collect()) == [1, 2, 3]
