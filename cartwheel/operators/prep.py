@@ -12,9 +12,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,31 +119,40 @@ def impute_median_approx(df: DataFrame, cols: list[str], accuracy: int = 10000)
     return fill_nulls(df, medians), medians
 
 
-def weekday_encoder(input_col: str = "dow", output_col: str = "dow_vec") -> Pipeline:
-    """Index categories in ascending code-point order and one-hot encode them.
+def weekday_categories(df: DataFrame, col: str = "dow") -> list[str]:
+    """The distinct non-NULL values of ``col``, ascending by code point.
 
-    ``handleInvalid='keep'`` sends NULL and unseen values to an extra last
-    index, and ``dropLast`` removes that slot, so they encode as all zeros.
+    The column holds weekday names, so at most seven values come back.
     """
-    return Pipeline(
-        stages=[
-            StringIndexer(
-                inputCol=input_col,
-                outputCol=f"{input_col}_idx",
-                handleInvalid="keep",
-                stringOrderType="alphabetAsc",
-            ),
-            OneHotEncoder(inputCol=f"{input_col}_idx", outputCol=output_col, dropLast=True),
-        ]
+    row = df.agg(F.sort_array(F.collect_set(col)).alias("cats")).first()
+    return sorted(row["cats"] or [], key=lambda v: [ord(ch) for ch in v])
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def weekday_columns(categories: list[str], input_col: str = "dow", prefix: str = "dow_is_") -> SQLTransformer:
+    """A pipeline stage adding one DOUBLE column per category: 1.0 where the
+    row's value is that category, else 0.0; NULL and unseen values give all
+    zeros. The categories travel inside the saved stage."""
+    cols = ", ".join(
+        f"CAST(CASE WHEN {input_col} = {_sql_text(c)} THEN 1.0 ELSE 0.0 END AS DOUBLE) AS {prefix}{i}"
+        for i, c in enumerate(categories)
     )
+    return SQLTransformer(statement=f"SELECT *{', ' + cols if cols else ''} FROM __THIS__")
+
+
+def weekday_column_names(categories: list[str], prefix: str = "dow_is_") -> list[str]:
+    return [f"{prefix}{i}" for i in range(len(categories))]
 
 
 def one_hot_weekday(df: DataFrame, input_col: str = "dow") -> DataFrame:
     """Add ``dow_vec`` as ARRAY<DOUBLE> with one entry per weekday seen in ``df``."""
-    model = weekday_encoder(input_col, "_dow_vec").fit(df)
-    out = model.transform(df)
-    return out.withColumn("dow_vec", vector_to_array(F.col("_dow_vec"))).drop("_dow_vec", f"{input_col}_idx")
-
+    cats = weekday_categories(df, input_col)
+    value = F.col(input_col)
+    vec = F.array(*[F.when(value == F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in cats])
+    return df.withColumn("dow_vec", vec.cast("array<double>"))
 
 # Reference SQL (DuckDB): medians filling the lifetime value frame, and the
 # weekday encoding of the cross-sell rows.

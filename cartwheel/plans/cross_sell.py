@@ -22,7 +22,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ from cartwheel.operators.baskets import (
 )
 from cartwheel.operators.metrics import roc_auc_value
 from cartwheel.operators.ordering import exact_median
-from cartwheel.operators.prep import split_holdout
+from cartwheel.operators.prep import split_holdout, weekday_column_names, weekday_columns
 from cartwheel.plans.modeling import assembler, fill_stage, positive_probability, save_pipeline
 from cartwheel.sources.store import publish_scores, read_current
 
@@ -64,13 +63,16 @@ def training_split(tx: DataFrame, n_seeds: int = 40, test_fraction: float = 0.2,
     return split_holdout(rows, ["seed_prod", "basket_num", "label"], test_fraction, seed, strata=["seed_prod", "label"])
 
 
-def seed_pipeline(medians: dict, max_iter: int, max_depth: int, learning_rate: float, seed: int) -> Pipeline:
+def seed_pipeline(
+    medians: dict, weekdays: list[str], max_iter: int, max_depth: int, learning_rate: float, seed: int
+) -> Pipeline:
+    """Fill, weekday one-hot columns (the weekdays of the seed's training
+    rows), assembly and boosted trees."""
     return Pipeline(
         stages=[
             fill_stage(medians),
-            StringIndexer(inputCol="dow", outputCol="dow_idx", handleInvalid="keep", stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCol="dow_idx", outputCol="dow_vec", dropLast=True),
-            assembler([f"f_{c}" for c in NUMERIC] + ["dow_vec"]),
+            weekday_columns(weekdays),
+            assembler([f"f_{c}" for c in NUMERIC] + weekday_column_names(weekdays)),
             GBTClassifier(
                 featuresCol="features",
                 labelCol="label",
@@ -107,6 +109,11 @@ def fit_seed_models(
     # A seed needs training rows of both labels; with a single basket its
     # rows are all held out, so it gets no model and no recommendations.
     seeds = sorted({s for s, part in sizes if part == "train"})
+    # Weekdays per seed's training rows: at most seven names each.
+    weekdays = {
+        r["seed_prod"]: sorted(r["days"], key=lambda v: [ord(ch) for ch in v])
+        for r in train.groupBy("seed_prod").agg(F.collect_set("dow").alias("days")).collect()
+    }
     probe = spark.createDataFrame(
         [(PROBE["basket_spend"], PROBE["basket_items"], PROBE["dow"])],
         "basket_spend double, basket_items bigint, dow string",
@@ -118,7 +125,7 @@ def fit_seed_models(
             max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
         )
         fills = {c: medians[c].get(seed_prod) for c in NUMERIC}
-        model = seed_pipeline(fills, max_iter, max_depth, learning_rate, seed).fit(
+        model = seed_pipeline(fills, weekdays.get(seed_prod, []), max_iter, max_depth, learning_rate, seed).fit(
             rows.filter(F.col("split") == "train")
         )
         scored_test = model.transform(rows.filter(F.col("split") == "test")).withColumn("p", positive_probability())

@@ -65,3 +65,17 @@ def test_impute_median_approx_within_rank_bound(spark):
     n = len(values)
     rank = values.index(int(medians["v"])) + 1
     assert abs(rank - (n + 1) / 2) <= 0.001 * n
+
+
+def test_one_hot_weekday_single_and_no_category(spark):
+    one = spark.createDataFrame([(1, "Friday"), (2, None)], "basket_num bigint, dow string")
+    assert {r.basket_num: r.dow_vec for r in prep.one_hot_weekday(one).collect()} == {1: [1.0], 2: [0.0]}
+    none = spark.createDataFrame([(1, None)], "basket_num bigint, dow string")
+    assert [r.dow_vec for r in prep.one_hot_weekday(none).collect()] == [[]]
+
+
+def test_weekday_stage_encodes_unseen_as_zeros(spark):
+    stage = prep.weekday_columns(["Monday", "Saturday"])
+    df = spark.createDataFrame([("Saturday",), ("Sunday",), (None,)], "dow string")
+    got = [(r.dow_is_0, r.dow_is_1) for r in stage.transform(df).collect()]
+    assert got == [(0.0, 1.0), (0.0, 0.0), (0.0, 0.0)]
