@@ -41,6 +41,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return conform(spark.read.parquet(path), schema)
 
 
+def read_catalog_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """Read a table registered in the session's catalog and conform it."""
+    return conform(spark.table(name), schema)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` inside a folder of ``<name>.parquet`` tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
