@@ -78,3 +78,20 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType, *
     for key, value in options.items():
         reader = reader.option(key, value)
     return conform(reader.load(), schema)
+
+
+def write_clustered(df: DataFrame, path: str, key: str, partitions: int, order: list[str] | None = None) -> None:
+    """Write a table range-partitioned and sorted by ``key``.
+
+    Each output file then covers a narrow range of ``key``, so an equality
+    filter on it (a household lookup, say) skips the other files and row
+    groups by their min/max statistics instead of reading the whole table.
+    Range boundaries come from Spark's sampling, which also splits a key
+    range holding very many rows over several files.
+    """
+    (
+        df.repartitionByRange(partitions, key)
+        .sortWithinPartitions(key, *(order or []))
+        .write.mode("errorifexists")
+        .parquet(path)
+    )

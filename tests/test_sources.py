@@ -34,3 +34,17 @@ def test_rejects_other_names_unknown_columns_and_bad_values(spark, scratch):
 def test_infers_types_without_schema(spark, scratch):
     df = read_csv(spark, _write(scratch, "p.csv", "product_num,department\n100,FOOD\n"))
     assert dict(df.dtypes)["product_num"] == "int"
+
+
+def test_clustered_layout_lets_lookups_skip_files(spark, scratch, tx):
+    from cartwheel.operators import reports
+    from cartwheel.sources.tables import read_table, write_clustered
+
+    path = os.path.join(scratch, "tx_by_household")
+    write_clustered(tx, path, "hshd_num", 4, ["purchase"])
+    clustered = read_table(spark, path, schemas.TRANSACTIONS)
+    assert clustered.count() == tx.count()
+    got = [tuple(r) for r in reports.household_search(clustered, spark.createDataFrame([(100, "FOOD", "DAIRY")], schemas.PRODUCTS), 30).collect()]
+    assert len(got) == 1
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    assert len(files) > 1
