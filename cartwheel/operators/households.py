@@ -106,6 +106,25 @@ def clv_features(tx: DataFrame, cutoff: str | dt.date = "2019-08-17") -> DataFra
     )
 
 
+def churn_by_segment(churn: DataFrame, households: DataFrame, attribute: str = "income_range") -> DataFrame:
+    """Churn rate per household profile segment.
+
+    Profiles are taken as stored; exact duplicate profile rows count once,
+    and a household listed with two different profiles counts in both
+    segments. Households without a profile form the NULL segment. The
+    profile table joins once per household, so the join is keyed on the
+    household id and never grows beyond the profile duplicates.
+    """
+    profiles = households.select("hshd_num", F.col(attribute).alias("segment")).distinct()
+    joined = churn.select("hshd_num", "churn").join(profiles, "hshd_num", "left")
+    agg = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("households"),
+        F.sum("churn").cast("bigint").alias("churned"),
+    )
+    return agg.select(
+        "segment", "households", "churned", (F.col("churned") / F.col("households")).alias("churn_rate")
+    ).orderBy(F.asc_nulls_first("segment"))
+
 # Reference SQL (DuckDB, over a view named transactions), using distinct
 # counts and conditional aggregates directly on the lines.
 
@@ -148,3 +167,13 @@ SELECT hshd_num, CAST(sum(spend) AS DOUBLE) AS tot_spend, count(DISTINCT basket_
        max(purchase) AS last_date
 FROM transactions GROUP BY hshd_num
 """
+
+CHURN_BY_SEGMENT_SQL = f"""
+WITH c AS ({CHURN_FEATURES_SQL}),
+p AS (SELECT DISTINCT hshd_num, income_range AS segment FROM households)
+SELECT p.segment, count(*) AS households, CAST(sum(c.churn) AS BIGINT) AS churned,
+       sum(c.churn) / count(*) AS churn_rate
+FROM c LEFT JOIN p ON c.hshd_num = p.hshd_num
+GROUP BY p.segment
+ORDER BY p.segment NULLS FIRST
+"""

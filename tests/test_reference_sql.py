@@ -29,6 +29,7 @@ CASES = {
     "attach_top_targets": (jobs.attach_top_targets, baskets.ATTACH_TOP_TARGETS_SQL),
     "cross_sell_candidates": (jobs.cross_sell_candidates, baskets.CROSS_SELL_CANDIDATES_SQL),
     "churn_features": (jobs.churn_features, households.CHURN_FEATURES_SQL),
+    "churn_by_segment": (jobs.churn_by_segment, households.CHURN_BY_SEGMENT_SQL),
     "churn_features_forward": (jobs.churn_features_forward, households.CHURN_FEATURES_FORWARD_SQL),
     "clv_features": (jobs.clv_features, households.CLV_FEATURES_SQL),
     "impute_median": (jobs.impute_median, prep.IMPUTE_MEDIAN_SQL),
@@ -39,7 +40,7 @@ CASES = {
 }
 
 # Row order is part of these results.
-ORDERED = {"household_search", "household_detail", "weekly_spend", "top_departments", "top_products",
+ORDERED = {"churn_by_segment", "household_search", "household_detail", "weekly_spend", "top_departments", "top_products",
            "top_product_pairs", "top_cross_sell", "cross_sell_for_seed"}
 
 
