@@ -103,6 +103,10 @@ def churn_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, ina
     return households.churn_features(read_transactions(spark, tables_dir), as_of, inactive_days)
 
 
+def household_visit_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return households.household_visit_rhythm(read_transactions(spark, tables_dir))
+
+
 def churn_by_segment(spark: SparkSession, tables_dir: str, attribute: str = "income_range") -> DataFrame:
     return households.churn_by_segment(churn_features(spark, tables_dir), read_households(spark, tables_dir), attribute)
 

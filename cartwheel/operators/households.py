@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import as_date, spend_as_double
@@ -125,6 +125,39 @@ def churn_by_segment(churn: DataFrame, households: DataFrame, attribute: str = "
         "segment", "households", "churned", (F.col("churned") / F.col("households")).alias("churn_rate")
     ).orderBy(F.asc_nulls_first("segment"))
 
+def household_visit_rhythm(tx: DataFrame) -> DataFrame:
+    """Per household: baskets, active days, first and last day, and the mean
+    and longest gap in days between consecutive active days (NULL with a
+    single active day).
+
+    Lines are reduced to distinct (household, day) first; the window that
+    finds each day's predecessor then runs over one household's active days,
+    which the calendar bounds (about 730 for two years) however many lines
+    the household has.
+    """
+    days = tx.select("hshd_num", "purchase").distinct()
+    w = Window.partitionBy("hshd_num").orderBy("purchase")
+    gaps = days.withColumn("gap", F.datediff(F.col("purchase"), F.lag("purchase").over(w)))
+    per_day = gaps.groupBy("hshd_num").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.min("purchase").alias("first_day"),
+        F.max("purchase").alias("last_day"),
+        F.max("gap").alias("max_gap_days"),
+    )
+    baskets_per = tx.groupBy("hshd_num", "basket_num").agg(F.lit(1).alias("_one")).groupBy("hshd_num").agg(
+        F.count(F.lit(1)).alias("baskets")
+    )
+    span = F.datediff(F.col("last_day"), F.col("first_day"))
+    return per_day.join(baskets_per, "hshd_num").select(
+        "hshd_num",
+        "baskets",
+        "active_days",
+        "first_day",
+        "last_day",
+        F.when(F.col("active_days") > 1, span / (F.col("active_days") - 1)).alias("mean_gap_days"),
+        F.col("max_gap_days").cast("int").alias("max_gap_days"),
+    )
+
 # Reference SQL (DuckDB, over a view named transactions), using distinct
 # counts and conditional aggregates directly on the lines.
 
@@ -177,3 +210,18 @@ FROM c LEFT JOIN p ON c.hshd_num = p.hshd_num
 GROUP BY p.segment
 ORDER BY p.segment NULLS FIRST
 """
+
+HOUSEHOLD_VISIT_RHYTHM_SQL = """
+WITH d AS (SELECT DISTINCT hshd_num, purchase FROM transactions),
+g AS (SELECT hshd_num, purchase,
+             date_diff('day', lag(purchase) OVER (PARTITION BY hshd_num ORDER BY purchase), purchase) AS gap
+      FROM d),
+b AS (SELECT hshd_num, count(DISTINCT basket_num) AS baskets FROM transactions GROUP BY hshd_num)
+SELECT g.hshd_num, any_value(b.baskets) AS baskets, count(*) AS active_days, min(purchase) AS first_day,
+       max(purchase) AS last_day,
+       CASE WHEN count(*) > 1 THEN date_diff('day', min(purchase), max(purchase)) / (count(*) - 1) END
+         AS mean_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g JOIN b ON g.hshd_num = b.hshd_num
+GROUP BY g.hshd_num
+"""
