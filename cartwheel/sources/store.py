@@ -124,13 +124,9 @@ def append_partitions(df: DataFrame, table_dir: str, partition_col: str) -> None
     Appending the same batch (an upload, say) again rewrites its partition
     instead of duplicating it, so every batch lands at most once.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(
+        table_dir
+    )
 
 
 def read_partitioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
