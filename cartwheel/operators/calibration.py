@@ -51,6 +51,8 @@ def fit_platt(df: DataFrame, score: str, label: str, max_iter: int = 100, tol: f
     try:
         totals = grouped.agg(F.sum("np").alias("p"), F.sum("nn").alias("n")).first()
         n_pos, n_neg = float(totals["p"] or 0.0), float(totals["n"] or 0.0)
+        if n_pos + n_neg == 0:
+            raise ValueError("no rows to calibrate on")
         t_pos = (n_pos + 1.0) / (n_pos + 2.0)
         t_neg = 1.0 / (n_neg + 2.0)
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from cartwheel.operators.calibration import calibrate, fit_platt
 
@@ -31,3 +32,8 @@ def test_platt_on_separable_classes_stays_finite(spark):
     assert 0 < probs[0.1] < probs[0.9] < 1
     # the optimum reproduces Platt's smoothed targets on separable data
     assert abs(probs[0.9] - 11 / 12) < 1e-6 and abs(probs[0.1] - 1 / 32) < 1e-6
+
+
+def test_platt_refuses_empty_input(spark):
+    with pytest.raises(ValueError):
+        fit_platt(spark.createDataFrame([], "s double, y int"), "s", "y")
