@@ -76,6 +76,10 @@ def department_weekly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.department_weekly_spend(read_transactions(spark, tables_dir), read_products(spark, tables_dir))
 
 
+def refunds_and_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.refunds_and_coupons(read_transactions(spark, tables_dir))
+
+
 def top_product_pairs(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     return baskets.top_product_pairs(read_transactions(spark, tables_dir), read_products(spark, tables_dir), k)
 

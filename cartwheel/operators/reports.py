@@ -141,6 +141,31 @@ def department_weekly_spend(tx: DataFrame, products: DataFrame) -> DataFrame:
         F.asc_nulls_first("year"), F.asc_nulls_first("week_num"), F.asc_nulls_first("department")
     ).select("department", period_label(F.col("year"), F.col("week_num")).alias("period"), "total")
 
+def refunds_and_coupons(tx: DataFrame) -> DataFrame:
+    """Refund lines (units -1) and coupon lines (units 0) per household and
+    stored week, with their spend, for weeks that have any.
+
+    Both carry negative spend, so separating them from purchases tells
+    returns apart from discounts in the spend reports. One partial
+    aggregation over the lines.
+    """
+    refund = F.col("units") == -1
+    coupon = F.col("units") == 0
+    agg = tx.filter(refund | coupon).groupBy("hshd_num", "year", "week_num").agg(
+        F.count(F.when(refund, F.lit(1))).alias("refund_lines"),
+        F.sum(F.when(refund, F.col("spend"))).alias("refund_spend"),
+        F.count(F.when(coupon, F.lit(1))).alias("coupon_lines"),
+        F.sum(F.when(coupon, F.col("spend"))).alias("coupon_spend"),
+    )
+    return agg.select(
+        "hshd_num",
+        period_label(F.col("year"), F.col("week_num")).alias("period"),
+        "refund_lines",
+        "refund_spend",
+        "coupon_lines",
+        "coupon_spend",
+    )
+
 def product_line_counts(tx: DataFrame) -> DataFrame:
     """Number of purchase lines per product, repeated lines counted each time."""
     return tx.groupBy("product_num").agg(F.count(F.lit(1)).alias("line_count"))
@@ -245,3 +270,16 @@ FROM transactions t JOIN products p ON t.product_num = p.product_num
 GROUP BY p.department, t.year, t.week_num
 ORDER BY t.year NULLS FIRST, t.week_num NULLS FIRST, p.department NULLS FIRST
 """
+
+REFUNDS_AND_COUPONS_SQL = """
+SELECT hshd_num,
+       concat(coalesce(CAST(year AS VARCHAR), ''), '-',
+              coalesce(right('0' || CAST(week_num AS VARCHAR), 2), '')) AS period,
+       count(*) FILTER (WHERE units = -1) AS refund_lines,
+       sum(spend) FILTER (WHERE units = -1) AS refund_spend,
+       count(*) FILTER (WHERE units = 0) AS coupon_lines,
+       sum(spend) FILTER (WHERE units = 0) AS coupon_spend
+FROM transactions
+WHERE units IN (-1, 0)
+GROUP BY hshd_num, year, week_num
+"""

@@ -31,6 +31,7 @@ CASES = {
     "churn_features": (jobs.churn_features, households.CHURN_FEATURES_SQL),
     "churn_by_segment": (jobs.churn_by_segment, households.CHURN_BY_SEGMENT_SQL),
     "household_visit_rhythm": (jobs.household_visit_rhythm, households.HOUSEHOLD_VISIT_RHYTHM_SQL),
+    "refunds_and_coupons": (jobs.refunds_and_coupons, reports.REFUNDS_AND_COUPONS_SQL),
     "churn_features_forward": (jobs.churn_features_forward, households.CHURN_FEATURES_FORWARD_SQL),
     "clv_features": (jobs.clv_features, households.CLV_FEATURES_SQL),
     "impute_median": (jobs.impute_median, prep.IMPUTE_MEDIAN_SQL),

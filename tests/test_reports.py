@@ -167,3 +167,9 @@ def test_transactions_summary(tx):
 def test_basket_summary(tx):
     got = {r.basket_num: (r.basket_spend, r.basket_items, r.dow) for r in baskets.basket_summary(tx).collect()}
     assert got[1] == (Decimal("9.00"), 3, "Friday") and got[7] == (None, 1, "Friday")
+
+
+def test_refunds_and_coupons(spark, tx):
+    coupon = spark.createDataFrame([(10, 9, None, 100, Decimal("-0.50"), 0, "EAST", 33, 2019)], tx.schema)
+    got = [tuple(r) for r in reports.refunds_and_coupons(tx.unionByName(coupon)).collect()]
+    assert sorted(got) == [(10, "2019-33", 0, None, 1, Decimal("-0.50")), (40, "2020-33", 1, Decimal("-2.00"), 0, None)]
