@@ -303,6 +303,17 @@ def score_churn_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def score_churn_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forward churn model with visit-rhythm features added."""
+    folder = job_folder(spark, "score_churn_rhythm")
+    frame = households.churn_features_forward_rhythm(read_transactions(spark, tables_dir), AS_OF, INACTIVE_DAYS)
+    table, report = churn_plan.score_churn(
+        frame, folder, features=churn_plan.FEATURES + churn_plan.RHYTHM_FEATURES
+    )
+    _report(spark, folder, "score_churn_rhythm", report)
+    return table
+
+
 def score_cross_sell(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
     folder = job_folder(spark, "score_cross_sell")
     table, report = cross_sell_plan.score_cross_sell(read_transactions(spark, tables_dir), folder, n_seeds)

@@ -158,6 +158,17 @@ def household_visit_rhythm(tx: DataFrame) -> DataFrame:
         F.col("max_gap_days").cast("int").alias("max_gap_days"),
     )
 
+def churn_features_forward_rhythm(
+    tx: DataFrame, as_of: str | dt.date = "2020-08-15", inactive_days: int = 56
+) -> DataFrame:
+    """The forward churn frame with visit-rhythm columns computed from the
+    same lines before the anchor, so no feature sees the label window."""
+    anchor = F.date_sub(as_date(as_of), inactive_days)
+    rhythm = household_visit_rhythm(tx.filter(F.col("purchase") < anchor)).select(
+        "hshd_num", "active_days", "mean_gap_days", "max_gap_days"
+    )
+    return churn_features_forward(tx, as_of, inactive_days).join(rhythm, "hshd_num")
+
 # Reference SQL (DuckDB, over a view named transactions), using distinct
 # counts and conditional aggregates directly on the lines.
 

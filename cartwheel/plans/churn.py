@@ -35,6 +35,9 @@ from cartwheel.plans.modeling import (
 from cartwheel.sources.store import publish_scores, read_current
 
 FEATURES = ["tot_spend", "tot_baskets", "recency_days"]
+# Visit-rhythm features (``households.household_visit_rhythm``) that the
+# forward churn model can add.
+RHYTHM_FEATURES = ["active_days", "mean_gap_days", "max_gap_days"]
 LABEL = "churn"
 
 
@@ -85,18 +88,25 @@ class ChurnFit:
     split: DataFrame
 
 
-def fit_churn(frame: DataFrame, max_iter: int = 200, learning_rate: float = 0.05, seed: int = 42) -> ChurnFit:
+def fit_churn(
+    frame: DataFrame,
+    max_iter: int = 200,
+    learning_rate: float = 0.05,
+    seed: int = 42,
+    features: list[str] | None = None,
+) -> ChurnFit:
+    features = list(features or FEATURES)
     split = split_three_way(frame, ["hshd_num"], [LABEL], 0.4, 0.5, seed).persist()
     train = split.filter(F.col("split") == "train")
     classes = {r[LABEL] for r in train.select(LABEL).distinct().collect()}
     if classes != {0, 1}:
         split.unpersist()
         raise ValueError(f"churn training rows hold labels {sorted(classes)}; both 0 and 1 are needed")
-    medians = exact_medians(train, FEATURES)
+    medians = exact_medians(train, features)
     trees = Pipeline(
         stages=[
             fill_stage(medians),
-            assembler([f"f_{c}" for c in FEATURES]),
+            assembler([f"f_{c}" for c in features]),
             boosted_classifier(max_iter, learning_rate, seed=seed),
         ]
     ).fit(train)
@@ -113,9 +123,11 @@ def churn_scores(model: CalibratedChurnModel, frame: DataFrame) -> DataFrame:
     return model.score(frame).select("hshd_num", F.col("churn_prob").cast("double").alias("churn_prob"))
 
 
-def score_churn(frame: DataFrame, out_dir: str, max_iter: int = 200) -> tuple[DataFrame, dict]:
+def score_churn(
+    frame: DataFrame, out_dir: str, max_iter: int = 200, features: list[str] | None = None
+) -> tuple[DataFrame, dict]:
     """Fit, calibrate, report the test AUC, save the model, publish ``churn_scores``."""
-    fit = fit_churn(frame, max_iter=max_iter)
+    fit = fit_churn(frame, max_iter=max_iter, features=features)
     model_dir = fit.model.save(os.path.join(out_dir, "models", "churn"))
     rows = publish_scores(churn_scores(fit.model, frame), os.path.join(out_dir, "churn_scores"), ["hshd_num"])
     fit.split.unpersist()

@@ -173,3 +173,10 @@ def test_refunds_and_coupons(spark, tx):
     coupon = spark.createDataFrame([(10, 9, None, 100, Decimal("-0.50"), 0, "EAST", 33, 2019)], tx.schema)
     got = [tuple(r) for r in reports.refunds_and_coupons(tx.unionByName(coupon)).collect()]
     assert sorted(got) == [(10, "2019-33", 0, None, 1, Decimal("-0.50")), (40, "2020-33", 1, Decimal("-2.00"), 0, None)]
+
+
+def test_forward_rhythm_uses_only_lines_before_the_anchor(tx):
+    got = {r.hshd_num: (r.active_days, r.max_gap_days) for r in households.churn_features_forward_rhythm(tx).collect()}
+    # household 10's 2020-06-20 basket is on the anchor day, so it is not a feature
+    assert got[10] == (2, 1)
+    assert set(got) == {10, 20, 30, 50}
