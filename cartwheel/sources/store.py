@@ -130,10 +130,16 @@ def append_partitions(df: DataFrame, table_dir: str, partition_col: str) -> None
 
 
 def read_partitioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """A partitioned table, or None if it has no data yet (a write of zero
+    rows leaves only its commit marker)."""
     fs, hpath, _ = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return None
-    return spark.read.parquet(table_dir)
+    has_data = any(
+        (s.isDirectory() and "=" in s.getPath().getName()) or s.getPath().getName().endswith(".parquet")
+        for s in fs.listStatus(hpath)
+    )
+    return spark.read.parquet(table_dir) if has_data else None
 
 
 def partition_values(spark: SparkSession, table_dir: str, partition_col: str) -> list[str]:

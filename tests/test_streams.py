@@ -74,3 +74,23 @@ def test_upload_stream_equals_batch_ingest(spark, scratch):
                            lambda s: uploads.read_ingested(spark, s), arrivals, schemas.UPLOAD_LINES)
     want = csv_ingest(spark.createDataFrame(rows, schemas.UPLOAD_LINES))
     assert _rows(got) == _rows(want)
+
+
+def test_pair_stream_compaction_keeps_counts(spark, scratch, tx, products):
+    state = os.path.join(scratch, "state")
+    sink = pairs.PairCountSink(products, state, compact_every=2)
+    for i, rows in enumerate(ARRIVALS):
+        sink(spark.createDataFrame(rows, schemas.TRANSACTIONS), i)
+    # batch 1 wrote a snapshot; batch 2 is a delta on top of it
+    assert _rows(pairs.read_pair_counts(spark, products, state)) == _rows(baskets.product_pair_counts(tx, products))
+    sink(spark.createDataFrame(ARRIVALS[1], schemas.TRANSACTIONS), 1)
+    assert _rows(pairs.read_pair_counts(spark, products, state)) == _rows(baskets.product_pair_counts(tx, products))
+
+
+def test_pair_stream_replayed_compaction_rebuilds_its_snapshot(spark, scratch, tx, products):
+    state = os.path.join(scratch, "state")
+    sink = pairs.PairCountSink(products, state, compact_every=1)
+    for i, rows in enumerate(ARRIVALS):
+        sink(spark.createDataFrame(rows, schemas.TRANSACTIONS), i)
+    sink(spark.createDataFrame(ARRIVALS[2], schemas.TRANSACTIONS), 2)
+    assert _rows(pairs.read_pair_counts(spark, products, state)) == _rows(baskets.product_pair_counts(tx, products))
