@@ -4,7 +4,8 @@ household's spend, basket count and last purchase.
 Both are stateful streaming aggregations without a watermark: a late line
 updates its own week or household whenever it arrives and nothing is
 dropped for lateness. State is one row per week, or per household plus one
-key per (household, basket) seen; the distinct basket count comes from
+key per (household, basket) seen; the household job writes only the
+households a batch changed; the distinct basket count comes from
 deduplicating (household, basket) pairs across batches, so a basket whose
 lines arrive in several batches counts once.
 """
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.columns import period_label, spend_as_double
 from cartwheel.sources import store
-from cartwheel.streaming.sources import write_versions
+from cartwheel.streaming.sources import latest_rows, write_latest_rows, write_versions
 
 
 def weekly_spend_totals(lines: DataFrame) -> DataFrame:
@@ -58,11 +59,11 @@ def start_weekly_spend(lines: DataFrame, state_dir: str, available_now: bool = T
     )
 
 
-def start_household_state(lines: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
-    return write_versions(
-        household_state(lines), os.path.join(state_dir, "result"), os.path.join(state_dir, "checkpoint"),
-        available_now=available_now,
-    )
+def start_household_state(
+    lines: DataFrame, state_dir: str, available_now: bool = True, compact_every: int = 10
+) -> StreamingQuery:
+    """Each batch stores only the households it changed (``update`` mode)."""
+    return write_latest_rows(household_state(lines), state_dir, ["hshd_num"], available_now, compact_every)
 
 
 def read_weekly_spend(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -76,7 +77,9 @@ def read_weekly_spend(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_household_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    current = store.read_current(spark, os.path.join(state_dir, "result"))
+    current = latest_rows(
+        spark, os.path.join(state_dir, "snapshots"), os.path.join(state_dir, "updates"), ["hshd_num"]
+    )
     if current is None:
         return spark.createDataFrame([], "hshd_num bigint, tot_spend double, tot_baskets bigint, last_date date")
     return current.select(

@@ -94,3 +94,17 @@ def test_pair_stream_replayed_compaction_rebuilds_its_snapshot(spark, scratch, t
         sink(spark.createDataFrame(rows, schemas.TRANSACTIONS), i)
     sink(spark.createDataFrame(ARRIVALS[2], schemas.TRANSACTIONS), 2)
     assert _rows(pairs.read_pair_counts(spark, products, state)) == _rows(baskets.product_pair_counts(tx, products))
+
+
+def test_household_stream_compaction_and_replay(spark, scratch, tx):
+    from cartwheel.streaming.sources import LatestRowSink
+
+    state = os.path.join(scratch, "state")
+    sink = LatestRowSink(state, ["hshd_num"], compact_every=2)
+    rows = [(10, 1.0, 1), (20, 2.0, 1)], [(10, 5.0, 2)], [(30, 1.0, 1), (10, 7.0, 3)]
+    for i, part in enumerate(rows):
+        sink(spark.createDataFrame(part, "hshd_num bigint, tot double, n int"), i)
+    sink(spark.createDataFrame(rows[1], "hshd_num bigint, tot double, n int"), 1)
+    got = sorted(tuple(r) for r in aggregates.latest_rows(spark, os.path.join(state, "snapshots"),
+                                                           os.path.join(state, "updates"), ["hshd_num"]).collect())
+    assert got == [(10, 7.0, 3), (20, 2.0, 1), (30, 1.0, 1)]
