@@ -48,14 +48,17 @@ CLV_FEATURES = ["hist_spend", "hist_baskets", "recency_days"]
 
 
 def household_search(spark: SparkSession, tables_dir: str, hshd: int = 10, limit: int = 100) -> DataFrame:
+    """A household's latest lines with department and commodity."""
     return reports.household_search(read_transactions(spark, tables_dir), read_products(spark, tables_dir), hshd, limit)
 
 
 def household_recent_lines(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """Every household's latest lines at once, with each line's rank."""
     return reports.household_recent_lines(read_transactions(spark, tables_dir), read_products(spark, tables_dir), limit)
 
 
 def household_detail(spark: SparkSession, tables_dir: str, hshd: int = 10) -> DataFrame:
+    """All lines of one household with product and profile columns."""
     return reports.household_detail(
         read_transactions(spark, tables_dir),
         read_products(spark, tables_dir),
@@ -65,38 +68,47 @@ def household_detail(spark: SparkSession, tables_dir: str, hshd: int = 10) -> Da
 
 
 def weekly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per stored year and week, labelled YYYY-WW."""
     return reports.weekly_spend(read_transactions(spark, tables_dir))
 
 
 def top_departments(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The departments with the highest spend."""
     return reports.top_departments(read_transactions(spark, tables_dir), read_products(spark, tables_dir), k)
 
 
 def department_weekly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per department and stored week."""
     return reports.department_weekly_spend(read_transactions(spark, tables_dir), read_products(spark, tables_dir))
 
 
 def refunds_and_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund and coupon lines and their spend per household and week."""
     return reports.refunds_and_coupons(read_transactions(spark, tables_dir))
 
 
 def top_product_pairs(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """The product pairs most often bought in the same basket."""
     return baskets.top_product_pairs(read_transactions(spark, tables_dir), read_products(spark, tables_dir), k)
 
 
 def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All same-basket product pair counts with department labels."""
     return baskets.product_pair_counts(read_transactions(spark, tables_dir), read_products(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str, k: int = 40) -> DataFrame:
+    """The products on the most lines: the cross-sell seeds."""
     return reports.top_products(read_transactions(spark, tables_dir), k)
 
 
 def transactions_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of counts, total spend and date range of the purchase table."""
     return reports.transactions_summary(read_transactions(spark, tables_dir))
 
 
 def basket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per basket: spend, lines, first day and weekday."""
     return baskets.basket_summary(read_transactions(spark, tables_dir))
 
 
@@ -104,63 +116,76 @@ def basket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """Per-household churn frame with the recency-based label."""
     return households.churn_features(read_transactions(spark, tables_dir), as_of, inactive_days)
 
 
 def household_visit_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per household: active days and the gaps between them."""
     return households.household_visit_rhythm(read_transactions(spark, tables_dir))
 
 
 def churn_by_segment(spark: SparkSession, tables_dir: str, attribute: str = "income_range") -> DataFrame:
+    """Churn rate per household profile segment."""
     return households.churn_by_segment(churn_features(spark, tables_dir), read_households(spark, tables_dir), attribute)
 
 
 def churn_features_forward(
     spark: SparkSession, tables_dir: str, as_of: str = AS_OF, inactive_days: int = INACTIVE_DAYS
 ) -> DataFrame:
+    """Per-household churn frame whose label is the next inactive_days days."""
     return households.churn_features_forward(read_transactions(spark, tables_dir), as_of, inactive_days)
 
 
 def clv_features(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Per-household history before and spend from the cutoff."""
     return households.clv_features(read_transactions(spark, tables_dir), cutoff)
 
 
 def seed_basket_features(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Per seed and basket holding it: spend, lines, weekday and top other product."""
     tx = read_transactions(spark, tables_dir)
     return baskets.seed_basket_features(tx, baskets.seed_products(tx, n_seeds))
 
 
 def basket_training_set(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Seed-basket rows labelled 1 plus copies labelled 0 with target -1."""
     return baskets.basket_training_set(seed_basket_features(spark, tables_dir, n_seeds))
 
 
 def one_hot_weekday(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Weekday one-hot arrays for the seed-basket rows."""
     rows = seed_basket_features(spark, tables_dir, n_seeds)
     return prep.one_hot_weekday(rows).select("seed_prod", "basket_num", "dow", "dow_vec")
 
 
 def impute_median(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Lifetime value features with NULLs filled by exact medians."""
     filled, _ = prep.impute_median(clv_features(spark, tables_dir, cutoff), CLV_FEATURES)
     return filled.select("hshd_num", *CLV_FEATURES)
 
 
 def impute_median_approx(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Lifetime value features with NULLs filled by one-pass approximate medians."""
     filled, _ = prep.impute_median_approx(clv_features(spark, tables_dir, cutoff), CLV_FEATURES)
     return filled.select("hshd_num", *CLV_FEATURES)
 
 
 def split_holdout(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 117) -> DataFrame:
+    """Exact seeded 80/20 split of the lifetime value frame."""
     frame = clv_features(spark, tables_dir)
     return prep.split_holdout(frame, ["hshd_num"], test_fraction, seed).select("hshd_num", "split")
 
 
 def split_stratified(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Exact seeded 80/20 split of the cross-sell rows within each seed and label."""
     rows = basket_training_set(spark, tables_dir)
     keys = ["seed_prod", "basket_num", "label"]
     return prep.split_holdout(rows, keys, test_fraction, seed, strata=["seed_prod", "label"]).select(*keys, "split")
 
 
 def split_three_way(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Exact seeded 60/20/20 split of the churn frame within each label."""
     frame = churn_features(spark, tables_dir)
     return prep.split_three_way(frame, ["hshd_num"], ["churn"], 0.4, 0.5, seed).select("hshd_num", "split")
 
@@ -169,28 +194,34 @@ def split_three_way(spark: SparkSession, tables_dir: str, seed: int = 42) -> Dat
 
 
 def attach_probability(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Share of each seed's baskets that also hold each other product."""
     tx = read_transactions(spark, tables_dir)
     return baskets.attach_probability(tx, baskets.seed_products(tx, n_seeds))
 
 
 def attach_lift(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Attachment probability against the target's share of all baskets."""
     tx = read_transactions(spark, tables_dir)
     return baskets.attach_lift(tx, baskets.seed_products(tx, n_seeds))
 
 
 def attach_top_targets(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS, k: int = 10) -> DataFrame:
+    """Each seed's best targets by attachment probability, with rank."""
     return baskets.top_targets_per_seed(attach_probability(spark, tables_dir, n_seeds), k)
 
 
 def cross_sell_candidates(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Every ordered pair of two different seeds."""
     return baskets.cross_sell_candidates(baskets.seed_products(read_transactions(spark, tables_dir), n_seeds))
 
 
 def top_cross_sell(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The strongest cross-sell rules over all seeds."""
     return scores.top_cross_sell(attach_probability(spark, tables_dir), k)
 
 
 def cross_sell_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeds that have recommendations."""
     return scores.cross_sell_seeds(attach_probability(spark, tables_dir))
 
 
@@ -247,18 +278,22 @@ def _reload(spark: SparkSession, tables_dir: str, table: str, current: DataFrame
 
 
 def reload_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase table after applying every accepted upload in arrival order."""
     return _reload(spark, tables_dir, "transactions", read_transactions(spark, tables_dir))
 
 
 def reload_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product table after applying every accepted upload in arrival order."""
     return _reload(spark, tables_dir, "products", read_products(spark, tables_dir))
 
 
 def reload_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The household table after applying every accepted upload in arrival order."""
     return _reload(spark, tables_dir, "households", read_households(spark, tables_dir))
 
 
 def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every accepted transactions upload."""
     rows = Uploads(read_upload_lines(spark, tables_dir)).accepted_rows("transactions")
     return rows.select("upload_id", "line_no", *[f.name for f in schemas.TRANSACTIONS.fields])
 
@@ -274,6 +309,7 @@ def transactions_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_clv(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Train, evaluate and publish lifetime value scores; save the model."""
     folder = job_folder(spark, "score_clv")
     table, report = clv_plan.score_clv(clv_features(spark, tables_dir, cutoff), folder)
     _report(spark, folder, "score_clv", report)
@@ -281,15 +317,18 @@ def score_clv(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> Dat
 
 
 def clv_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out MAE of linear regression, random forest and boosted trees."""
     return clv_plan.compare_models(clv_features(spark, tables_dir))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of a lifetime value model before and after save and load."""
     model_dir = os.path.join(job_folder(spark, "model_roundtrip"), "clv_model")
     return clv_plan.model_roundtrip(clv_features(spark, tables_dir), model_dir)
 
 
 def score_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, calibrate, evaluate and publish churn scores; save the model."""
     folder = job_folder(spark, "score_churn")
     table, report = churn_plan.score_churn(churn_features(spark, tables_dir), folder)
     _report(spark, folder, "score_churn", report)
@@ -297,6 +336,7 @@ def score_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_churn_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The churn job on the forward-looking frame."""
     folder = job_folder(spark, "score_churn_forward")
     table, report = churn_plan.score_churn(churn_features_forward(spark, tables_dir), folder)
     _report(spark, folder, "score_churn_forward", report)
@@ -315,6 +355,7 @@ def score_churn_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_cross_sell(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Per-seed cross-sell models, ten targets per seed, published; models saved."""
     folder = job_folder(spark, "score_cross_sell")
     table, report = cross_sell_plan.score_cross_sell(read_transactions(spark, tables_dir), folder, n_seeds)
     _report(spark, folder, "score_cross_sell", {"rows": report["rows"],
@@ -323,6 +364,7 @@ def score_cross_sell(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEED
 
 
 def cross_sell_probe_scores(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Probe-basket scores of every seed-target candidate."""
     tx = read_transactions(spark, tables_dir)
     run = cross_sell_plan.train_cross_sell(tx, n_seeds)
     out = cross_sell_plan.probe_scores(tx, run.models, n_seeds)
@@ -331,6 +373,7 @@ def cross_sell_probe_scores(spark: SparkSession, tables_dir: str, n_seeds: int =
 
 
 def cross_sell_metrics(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
+    """Per-seed hold-out AUC and mean training probability of the cross-sell models."""
     run = cross_sell_plan.train_cross_sell(read_transactions(spark, tables_dir), n_seeds)
     out = cross_sell_plan.seed_metrics(spark, run.models)
     run.split.unpersist()
@@ -341,10 +384,12 @@ def cross_sell_metrics(spark: SparkSession, tables_dir: str, n_seeds: int = N_SE
 
 
 def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All dashboard datasets stacked in one table."""
     return dashboard_plan.dashboard_datasets(read_transactions(spark, tables_dir), read_products(spark, tables_dir))
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload from uploads, then rebuild every score table and model; one report row per step."""
     return refresh_plan.nightly_refresh(
         spark,
         read_upload_lines(spark, tables_dir),
@@ -370,6 +415,7 @@ def _stream_lines(spark: SparkSession, tables_dir: str, name: str, schema):
 
 
 def weekly_spend_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Weekly spend kept current from a stream of purchase lines."""
     from cartwheel.streaming import aggregates
     from cartwheel.streaming.sources import run_until_caught_up, use_rocksdb_state
 
@@ -381,6 +427,7 @@ def weekly_spend_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
 
 
 def household_last_purchase_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per-household spend, baskets and last purchase kept current from a stream."""
     from cartwheel.streaming import aggregates
     from cartwheel.streaming.sources import run_until_caught_up, use_rocksdb_state
 
@@ -392,6 +439,7 @@ def household_last_purchase_stream(spark: SparkSession, tables_dir: str, state_d
 
 
 def product_pair_counts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Same-basket pair counts kept current from a stream of purchase lines."""
     from cartwheel.streaming import pairs
     from cartwheel.streaming.sources import run_until_caught_up
 
@@ -403,6 +451,7 @@ def product_pair_counts_stream(spark: SparkSession, tables_dir: str, state_dir:
 
 
 def upload_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Accepted transactions uploads ingested from a stream of upload lines."""
     from cartwheel.streaming import uploads as upload_stream
     from cartwheel.streaming.sources import run_until_caught_up
 
