@@ -114,7 +114,9 @@ def department_spend(tx: DataFrame, products: DataFrame) -> DataFrame:
     """
     per_product = tx.groupBy("product_num").agg(F.sum("spend").alias("spend"))
     joined = per_product.join(products.select("product_num", "department"), "product_num")
-    return joined.groupBy("department").agg(F.sum("spend").alias("total"))
+    # Summing twice widens the decimal; the total is the same exact value a
+    # single sum of the lines gives, so it goes back to that type.
+    return joined.groupBy("department").agg(F.sum("spend").cast("decimal(28,2)").alias("total"))
 
 
 def top_departments(tx: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -136,7 +138,7 @@ def department_weekly_spend(tx: DataFrame, products: DataFrame) -> DataFrame:
     """
     per_product = tx.groupBy("product_num", "year", "week_num").agg(F.sum("spend").alias("spend"))
     joined = per_product.join(products.select("product_num", "department"), "product_num")
-    agg = joined.groupBy("department", "year", "week_num").agg(F.sum("spend").alias("total"))
+    agg = joined.groupBy("department", "year", "week_num").agg(F.sum("spend").cast("decimal(28,2)").alias("total"))
     return agg.orderBy(
         F.asc_nulls_first("year"), F.asc_nulls_first("week_num"), F.asc_nulls_first("department")
     ).select("department", period_label(F.col("year"), F.col("week_num")).alias("period"), "total")

@@ -180,3 +180,9 @@ def test_forward_rhythm_uses_only_lines_before_the_anchor(tx):
     # household 10's 2020-06-20 basket is on the anchor day, so it is not a feature
     assert got[10] == (2, 1)
     assert set(got) == {10, 20, 30, 50}
+
+
+def test_spend_totals_keep_the_line_sum_type(tx, products):
+    for df in (reports.top_departments(tx, products), reports.department_weekly_spend(tx, products),
+               reports.weekly_spend(tx)):
+        assert df.schema["total"].dataType.simpleString() == "decimal(28,2)"
