@@ -3,7 +3,7 @@
 A stream reads the digests of arriving documents. Its state, kept in RocksDB
 and never expired, holds for each digest how many copies came, the id of the
 copy that stays and where its content lies. Documents that hit a digest which
-others have are then compared with the kept copy byte by byte.
+others have are then compared byte by byte.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ def follow_arrivals(spark: SparkSession, arrivals_dir: str, state_dir: str) -> N
     failure replaces its own files.
     """
     use_rocksdb_state(spark)
+    # Small stores would otherwise take several megabytes each before they hold anything.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     arrivals = spark.readStream.schema(_ARRIVALS).parquet(arrivals_dir)
     groups = arrivals.groupBy("digest").agg(
         F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "locator")).alias("kept_copy")
@@ -74,14 +76,9 @@ def mark_copies(docs: DataFrame, digest=content_digest) -> DataFrame:
     groups = read_groups(spark, folder).drop("locator")
     marked = arrivals.join(groups, "digest")
 
-    hits = texts.join(groups.filter("group_size > 1"), "digest")
-    kept_texts = (
-        hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "text")).alias("kept_copy"))
-        .select("digest", F.col("kept_copy.text").alias("kept_text"))
-    )
-    different = hits.join(kept_texts, "digest").filter("text != kept_text").select("digest").distinct()
+    # Copies collapse before the shuffle, so a large group costs no more than a small one.
+    pairs = texts.select("digest", "text").distinct()
+    different = pairs.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("digest")
     if not different.isEmpty():
         # Different texts share these digests: group their rows by the text itself.
         clashing = texts.join(different, "digest")
