@@ -112,23 +112,24 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     unrelated texts keep apart.
     """
     docs = read_corpus_table(spark, tables_dir, "documents", "doc_id", "text")
-    docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("n_chars", F.length("text").cast("long"))
-    own = with_sketch(docs, "text", "sketch")
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    # Each document hands the start of its text and its sketch to the one before it.
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    third = F.floor(F.length("text") / 3).cast("int")
     wanted = (
         docs.select("doc_id", third.alias("wanted"))
         .join(following_ids(docs), "doc_id")
         .select(F.col("doc_id").alias("before_id"), "wanted", F.col("next_id").alias("doc_id"))
     )
-    handed = own.join(wanted, "doc_id").select(
-        F.col("before_id").alias("doc_id"),
-        F.expr("left(text, wanted)").alias("start"),
-        F.col("sketch").alias("next_sketch"),
+    # Each document hands the start of its text and its sketch to the one before it. Both
+    # joins take the same shuffled texts, so sketches are made after them.
+    handed = with_sketch(docs.join(wanted.hint("merge"), "doc_id"), "text", "next_sketch").select(
+        F.col("before_id").alias("doc_id"), F.expr("left(text, wanted)").alias("start"), "next_sketch"
     )
-    edited = own.join(handed, "doc_id").withColumn(
-        "edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.col("start"))
+    edited = (
+        docs.join(handed.hint("merge"), "doc_id")
+        .withColumn("n_chars", F.length("text").cast("long"))
+        .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.col("start")))
     )
+    edited = with_sketch(edited, "text", "sketch")
     return with_sketch(edited, "edited", "edited_sketch").select(
         "doc_id",
         "n_chars",
