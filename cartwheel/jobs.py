@@ -181,7 +181,7 @@ def split_stratified(spark: SparkSession, tables_dir: str, test_fraction: float
     """Exact seeded 80/20 split of the cross-sell rows within each seed and label."""
     rows = basket_training_set(spark, tables_dir)
     keys = ["seed_prod", "basket_num", "label"]
-    return prep.split_holdout(rows, keys, test_fraction, seed, strata=["seed_prod", "label"]).select(*keys, "split")
+    return prep.split_holdout(rows, keys[:2], test_fraction, seed, strata=["seed_prod", "label"]).select(*keys, "split")
 
 
 def split_three_way(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -366,18 +366,12 @@ def score_cross_sell(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEED
 def cross_sell_probe_scores(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
     """Probe-basket scores of every seed-target candidate."""
     tx = read_transactions(spark, tables_dir)
-    run = cross_sell_plan.train_cross_sell(tx, n_seeds)
-    out = cross_sell_plan.probe_scores(tx, run.models, n_seeds)
-    run.split.unpersist()
-    return out
+    return cross_sell_plan.probe_scores(tx, cross_sell_plan.train_cross_sell(tx, n_seeds), n_seeds)
 
 
 def cross_sell_metrics(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
     """Per-seed hold-out AUC and mean training probability of the cross-sell models."""
-    run = cross_sell_plan.train_cross_sell(read_transactions(spark, tables_dir), n_seeds)
-    out = cross_sell_plan.seed_metrics(spark, run.models)
-    run.split.unpersist()
-    return out
+    return cross_sell_plan.seed_metrics(cross_sell_plan.train_cross_sell(read_transactions(spark, tables_dir), n_seeds))
 
 
 # Whole-site jobs ---------------------------------------------------------------

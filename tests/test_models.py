@@ -4,8 +4,10 @@ down here to keep the tests quick; the jobs' defaults are the full ones."""
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.sources.tables import read_transactions
 from cartwheel.plans import churn, clv, cross_sell
 from cartwheel.plans.modeling import fill_stage
 
@@ -73,17 +75,35 @@ def test_churn_calibrated_scores(spark, scratch):
     assert again == sorted(tuple(r) for r in scored.collect())
 
 
-def test_cross_sell_ties_resolve_to_smallest_targets(spark):
+SPLIT = "seed_prod long, basket_num long, label int, basket_spend double, basket_items long, dow string, split string"
+
+
+def test_cross_sell_copies_cannot_be_told_apart(spark):
     rows = []
-    for seed in (11, 12, 13):
-        for b in range(30):
-            rows.append((seed, seed * 1000 + b, 1, 7, 10.0 + b, 3 + b % 4, "Saturday" if b % 2 else "Monday"))
-            rows.append((seed, seed * 1000 + b, 0, -1, 10.0 + b, 3 + b % 4, "Saturday" if b % 2 else "Monday"))
-    frame = spark.createDataFrame(rows, "seed_prod bigint, basket_num bigint, label int, target_prod bigint, basket_spend double, basket_items bigint, dow string")
-    split = cross_sell.split_holdout(frame, ["seed_prod", "basket_num", "label"], 0.2, 42, strata=["seed_prod", "label"])
-    models = cross_sell.fit_seed_models(split.persist(), max_iter=3, parallelism=3)
-    assert [m.seed_prod for m in models] == [11, 12, 13]
-    for m in models:
-        assert m.n_test == 12 and m.n_train == 48
-        assert 0.0 <= m.probe_prob <= 1.0
-        assert m.auc is None or 0.0 <= m.auc <= 1.0
+    for b in range(60):
+        for label in (0, 1):
+            rows.append((11, b, label, None if b == 7 else 10.0 + b, 3 + b % 4, "Saturday" if b % 2 else None, "test" if b % 5 == 0 else "train"))
+    rows += [(12, 99, label, 5.0, 1, "Monday", "test") for label in (0, 1)]
+    got = {r.seed_prod: r for r in cross_sell.fit_seed_models(spark.createDataFrame(rows, SPLIT), max_iter=5).collect()}
+    assert (got[11].n_train, got[11].n_test) == (96, 24)
+    assert (got[12].n_train, got[12].n_test) == (0, 2)
+    for r in got.values():
+        assert (r.auc, r.base_prob, r.probe_prob) == pytest.approx((0.5, 0.5, 0.5))
+
+
+def test_cross_sell_models_find_a_signal(spark):
+    rows = [(11, b, int(b % 50 > 25 and b % 3 > 0), float(b % 50), b % 3, "Monday", "test" if b % 7 == 0 else "train") for b in range(2000)]
+    r = cross_sell.fit_seed_models(spark.createDataFrame(rows, SPLIT)).first()
+    assert r.auc > 0.98
+    assert r.probe_prob < 0.1
+
+
+def test_cross_sell_keeps_the_smallest_targets(spark, scratch, data_root):
+    tx = read_transactions(spark, f"{data_root}/sf0.001")
+    table, report = cross_sell.score_cross_sell(tx, scratch, n_seeds=15, max_iter=3)
+    found = {}
+    for r in table.collect():
+        found.setdefault(r.seed_prod, set()).add(r.target_prod)
+    seeds = sorted(found)
+    assert len(seeds) == 15 and set(report["auc"]) == set(seeds)
+    assert found == {s: set([t for t in seeds if t != s][:10]) for s in seeds}
