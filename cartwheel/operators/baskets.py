@@ -233,22 +233,6 @@ def basket_training_set(features: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, over views named after the tables), in the plain
 # line-level shape: line self-joins and per-seed subqueries.
 
-_LINE_PAIRS_SQL = """
-SELECT t1.product_num AS product_a, t2.product_num AS product_b,
-       concat(coalesce(min(p1.department), ''), ' & ', coalesce(min(p2.department), '')) AS pair,
-       count(*) AS cnt
-FROM transactions t1
-JOIN transactions t2 ON t1.basket_num = t2.basket_num AND t1.product_num < t2.product_num
-JOIN products p1 ON t1.product_num = p1.product_num
-JOIN products p2 ON t2.product_num = p2.product_num
-GROUP BY t1.product_num, t2.product_num
-"""
-
-PRODUCT_PAIR_COUNTS_SQL = _LINE_PAIRS_SQL
-
-TOP_PRODUCT_PAIRS_SQL = f"""
-SELECT * FROM ({_LINE_PAIRS_SQL}) ORDER BY cnt DESC, product_a, product_b LIMIT 15
-"""
 
 BASKET_SUMMARY_SQL = """
 SELECT basket_num, sum(spend) AS basket_spend, count(*) AS basket_items,

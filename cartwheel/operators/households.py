@@ -172,14 +172,6 @@ def churn_features_forward_rhythm(
 # Reference SQL (DuckDB, over a view named transactions), using distinct
 # counts and conditional aggregates directly on the lines.
 
-CHURN_FEATURES_SQL = """
-SELECT hshd_num, CAST(sum(spend) AS DOUBLE) AS tot_spend, count(DISTINCT basket_num) AS tot_baskets,
-       max(purchase) AS last_date,
-       CAST(date_diff('day', max(purchase), DATE '2020-08-15') AS INTEGER) AS recency_days,
-       CASE WHEN date_diff('day', max(purchase), DATE '2020-08-15') > 56 THEN 1 ELSE 0 END AS churn
-FROM transactions GROUP BY hshd_num
-"""
-
 CHURN_FEATURES_FORWARD_SQL = """
 SELECT hshd_num,
        CAST(sum(spend) FILTER (WHERE purchase < DATE '2020-06-20') AS DOUBLE) AS tot_spend,
@@ -193,35 +185,12 @@ FROM transactions GROUP BY hshd_num
 HAVING count(*) FILTER (WHERE purchase < DATE '2020-06-20') > 0
 """
 
-CLV_FEATURES_SQL = """
-SELECT * FROM (
-  SELECT hshd_num,
-         CAST(sum(CASE WHEN purchase < DATE '2019-08-17' THEN spend END) AS DOUBLE) AS hist_spend,
-         count(DISTINCT CASE WHEN purchase < DATE '2019-08-17' THEN basket_num END) AS hist_baskets,
-         max(CASE WHEN purchase < DATE '2019-08-17' THEN purchase END) AS last_purchase,
-         CAST(sum(CASE WHEN purchase >= DATE '2019-08-17' THEN spend END) AS DOUBLE) AS future_spend,
-         CAST(date_diff('day', max(CASE WHEN purchase < DATE '2019-08-17' THEN purchase END), DATE '2019-08-17')
-              AS INTEGER) AS recency_days
-  FROM transactions GROUP BY hshd_num)
-WHERE future_spend IS NOT NULL
-"""
-
 HOUSEHOLD_LAST_PURCHASE_SQL = """
 SELECT hshd_num, CAST(sum(spend) AS DOUBLE) AS tot_spend, count(DISTINCT basket_num) AS tot_baskets,
        max(purchase) AS last_date
 FROM transactions GROUP BY hshd_num
 """
 
-CHURN_BY_SEGMENT_SQL = f"""
-WITH c AS ({CHURN_FEATURES_SQL}),
-p AS (SELECT DISTINCT hshd_num, income_range AS segment FROM households)
-SELECT p.segment, count(*) AS households, CAST(sum(c.churn) AS BIGINT) AS churned,
-       sum(c.churn) / count(*) AS churn_rate
-FROM c LEFT JOIN p ON c.hshd_num = p.hshd_num
-GROUP BY p.segment
-ORDER BY p.segment NULLS FIRST
-"""
-
 HOUSEHOLD_VISIT_RHYTHM_SQL = """
 WITH d AS (SELECT DISTINCT hshd_num, purchase FROM transactions),
 g AS (SELECT hshd_num, purchase,

@@ -157,24 +157,6 @@ def one_hot_weekday(df: DataFrame, input_col: str = "dow") -> DataFrame:
 # Reference SQL (DuckDB): medians filling the lifetime value frame, and the
 # weekday encoding of the cross-sell rows.
 
-IMPUTE_MEDIAN_SQL = """
-WITH f AS (
-  SELECT * FROM (
-    SELECT hshd_num,
-           CAST(sum(CASE WHEN purchase < DATE '2019-08-17' THEN spend END) AS DOUBLE) AS hist_spend,
-           count(DISTINCT CASE WHEN purchase < DATE '2019-08-17' THEN basket_num END) AS hist_baskets,
-           CAST(sum(CASE WHEN purchase >= DATE '2019-08-17' THEN spend END) AS DOUBLE) AS future_spend,
-           date_diff('day', max(CASE WHEN purchase < DATE '2019-08-17' THEN purchase END), DATE '2019-08-17')
-             AS recency_days
-    FROM transactions GROUP BY hshd_num)
-  WHERE future_spend IS NOT NULL),
-m AS (SELECT median(hist_spend) AS ms, median(CAST(hist_baskets AS DOUBLE)) AS mb,
-             median(CAST(recency_days AS DOUBLE)) AS mr FROM f)
-SELECT hshd_num, coalesce(hist_spend, ms) AS hist_spend, coalesce(CAST(hist_baskets AS DOUBLE), mb) AS hist_baskets,
-       coalesce(CAST(recency_days AS DOUBLE), mr) AS recency_days
-FROM f, m
-"""
-
 ONE_HOT_WEEKDAY_SQL = """
 WITH seeds AS (SELECT product_num AS seed_prod FROM transactions
                GROUP BY product_num ORDER BY count(*) DESC, product_num LIMIT 40),

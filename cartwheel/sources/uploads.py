@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 
 from cartwheel import schemas
 
-# A comma that is followed by an even number of quotes lies outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted, with quotes doubled inside, or bare. Possessive
+# repetition keeps fields of any length off the stack.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 INTEGER_TEXT = r"^-?[0-9]+$"
 MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -67,7 +68,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """The fields of one CSV line, unquoted; trailing empty fields are kept."""
-    return F.transform(F.split(text, FIELD_SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1)), unquote)
 
 
 def clean_lines(upload_lines: DataFrame) -> DataFrame:

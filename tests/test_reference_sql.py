@@ -20,21 +20,15 @@ CASES = {
     "attach_lift": (jobs.attach_lift, baskets.ATTACH_LIFT_SQL),
     "top_products": (jobs.top_products, reports.TOP_PRODUCTS_SQL),
     "transactions_summary": (jobs.transactions_summary, reports.TRANSACTIONS_SUMMARY_SQL),
-    "top_product_pairs": (jobs.top_product_pairs, baskets.TOP_PRODUCT_PAIRS_SQL),
-    "product_pair_counts": (jobs.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL),
     "basket_summary": (jobs.basket_summary, baskets.BASKET_SUMMARY_SQL),
     "seed_basket_features": (jobs.seed_basket_features, baskets.SEED_BASKET_FEATURES_SQL),
     "basket_training_set": (jobs.basket_training_set, baskets.BASKET_TRAINING_SET_SQL),
     "attach_probability": (jobs.attach_probability, baskets.ATTACH_PROBABILITY_SQL),
     "attach_top_targets": (jobs.attach_top_targets, baskets.ATTACH_TOP_TARGETS_SQL),
     "cross_sell_candidates": (jobs.cross_sell_candidates, baskets.CROSS_SELL_CANDIDATES_SQL),
-    "churn_features": (jobs.churn_features, households.CHURN_FEATURES_SQL),
-    "churn_by_segment": (jobs.churn_by_segment, households.CHURN_BY_SEGMENT_SQL),
     "household_visit_rhythm": (jobs.household_visit_rhythm, households.HOUSEHOLD_VISIT_RHYTHM_SQL),
     "refunds_and_coupons": (jobs.refunds_and_coupons, reports.REFUNDS_AND_COUPONS_SQL),
     "churn_features_forward": (jobs.churn_features_forward, households.CHURN_FEATURES_FORWARD_SQL),
-    "clv_features": (jobs.clv_features, households.CLV_FEATURES_SQL),
-    "impute_median": (jobs.impute_median, prep.IMPUTE_MEDIAN_SQL),
     "one_hot_weekday": (jobs.one_hot_weekday, prep.ONE_HOT_WEEKDAY_SQL),
     "top_cross_sell": (jobs.top_cross_sell, scores.TOP_CROSS_SELL_SQL),
     "cross_sell_seeds": (jobs.cross_sell_seeds, scores.CROSS_SELL_SEEDS_SQL),

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from cartwheel import schemas
-from cartwheel.sources.uploads import Uploads, csv_ingest, validate_uploads
+from cartwheel.sources.uploads import Uploads, csv_ingest, split_fields, validate_uploads
 
 T0 = dt.datetime(2020, 1, 1, 12, 0, 0)
 
@@ -109,3 +109,17 @@ def test_short_lines_of_keyed_tables_are_rejected_not_fatal(spark):
         31, "households", "h.csv", ["l,age_range,hshd_num", "Y"])
     got = {r.upload_id: r.reason for r in validate_uploads(spark.createDataFrame(rows, schemas.UPLOAD_LINES)).collect()}
     assert got == {30: "bad_field_count", 31: "bad_field_count"}
+
+
+def test_odd_fields_split(spark):
+    # Made-up lines.
+    lines = {
+        '100,FOOD,12" ROUND': ["100", "FOOD", '12" ROUND'],
+        '1,"A, ""B""",': ["1", 'A, "B"', ""],
+        ",,": ["", "", ""],
+        "": [""],
+        '"' + '""' * 50_000 + '",x': ['"' * 50_000, "x"],
+    }
+    rows = spark.createDataFrame([(k,) for k in lines], "line string")
+    got = [r[0] for r in rows.select(split_fields(rows.line)).collect()]
+    assert [[f or "" for f in fields] for fields in got] == list(lines.values())
