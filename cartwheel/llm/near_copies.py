@@ -10,6 +10,7 @@ one class.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_PLACES = 5
-ORDERS = 4  # ways in which a band's bucket chooses the document that the others are held against
+ORDERS = 4  # ways in which buckets choose the document that the others are held against, per look
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,19 +107,24 @@ def multiset_overlap(a: pa.Array, b: pa.Array) -> np.ndarray:
     return np.where(total > 0, shared / np.maximum(total - shared, 1), 1.0)
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """(a, b): documents of a bucket with the one that the bucket chose.
+def candidate_pairs(bands: DataFrame, look: int = 0) -> DataFrame:
+    """(a, b, class_a, class_b): documents of a bucket with the one that the bucket chose.
 
-    ``bands`` has doc_id and keys. A bucket gives as many pairs as it has
-    documents. Bands choose under different random orders, so a document of a
-    large class is held against several others of it, and two documents that
-    only resemble each other meet in the buckets where one of them is chosen.
+    ``bands`` has doc_id, class_id and keys; documents of one class are not
+    paired. A bucket gives at most as many pairs as it has documents. Bands
+    choose under different random orders, which change with every ``look``, so
+    a document of a large class is held against several others of it.
     """
-    rows = bands.select("doc_id", F.posexplode("keys").alias("band", "key"))
-    rows = rows.withColumn("order", F.xxhash64(F.col("band") % ORDERS, "doc_id"))
-    chosen = rows.groupBy("band", "key").agg(F.min_by("doc_id", "order").alias("chosen"), F.count(F.lit(1)).alias("size"))
-    met = rows.join(chosen.filter("size > 1"), ["band", "key"]).filter("doc_id != chosen")
-    return met.select(F.least("doc_id", "chosen").alias("a"), F.greatest("doc_id", "chosen").alias("b")).distinct()
+    rows = bands.select("doc_id", "class_id", F.posexplode("keys").alias("band", "key"))
+    rows = rows.withColumn("order", F.xxhash64(F.col("band") % ORDERS, F.lit(look), "doc_id"))
+    one = F.min_by(F.struct("doc_id", "class_id"), "order").alias("chosen")
+    chosen = rows.groupBy("band", "key").agg(one, F.count(F.lit(1)).alias("size")).filter("size > 1")
+    met = rows.join(chosen, ["band", "key"]).filter("class_id != chosen.class_id")
+    ends = F.array_sort(F.array(F.struct("doc_id", "class_id"), "chosen"))
+    ends = met.select(ends.alias("ends")).distinct()
+    return ends.selectExpr(
+        "ends[0].doc_id as a", "ends[1].doc_id as b", "ends[0].class_id as class_a", "ends[1].class_id as class_b"
+    )
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -146,8 +152,6 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     signed = reliable_checkpoint(digested.mapInArrow(sign, "doc_id long, digest string, keys array<long>"))
     # One document stands for all with its text.
     firsts = signed.groupBy("digest").agg(F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("doc_id"))
-    pairs = reliable_checkpoint(candidate_pairs(firsts.filter("keys is not null")))
-
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch.column(3)):
@@ -155,12 +159,29 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                 close = multiset_overlap(part.column(2), part.column(3)) >= similarity
                 yield part.select(["a", "b"]).filter(pa.array(close))
 
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = reliable_checkpoint(both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long").distinct())
-    linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    classes = components(links).join(linked, "node")
-    named = firsts.select("digest", F.col("doc_id").alias("node")).join(classes, "node", "left")
-    named = named.select("digest", F.coalesce("root", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    # Two documents that only resemble each other may both miss the document that their buckets chose.
+    # So buckets that still hold several classes choose again, until that joins no more classes.
+    classes = firsts.select("doc_id", F.col("doc_id").alias("class_id"))
+    signatures = firsts.filter("keys is not null").select("doc_id", "keys")
+    tried, links = [], []
+    while not links or not links[-1].isEmpty():
+        if links:
+            ends = pairs.join(links[-1], ["a", "b"]).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+            joined = components(ends).withColumnRenamed("node", "class_id")
+            classes = classes.join(joined, "class_id", "left")
+            classes = reliable_checkpoint(classes.select("doc_id", F.coalesce("root", "class_id").alias("class_id")))
+        pairs = candidate_pairs(signatures.join(classes, "doc_id"), len(links))
+        for earlier in tried:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = reliable_checkpoint(pairs)
+        tried.append(pairs.select("a", "b"))
+        both = tried[-1].join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        both = both.select("a", "b", "text_a", "text_b")
+        links.append(reliable_checkpoint(both.mapInArrow(confirm, "a long, b long").distinct()))
+    linked = reduce(DataFrame.union, links).select(F.explode(F.array("a", "b")).alias("doc_id"))
+    linked = linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
+    named = firsts.select("doc_id", "digest").join(classes, "doc_id").join(linked, "doc_id", "left")
+    named = named.select("digest", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
     return signed.select("doc_id", "digest").distinct().join(named, "digest").select("doc_id", "class_id", "links")
 
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -66,6 +67,16 @@ def test_signatures_estimate_weighted_similarity():
     assert (got[0] == got[1]).mean() == pytest.approx(expected, abs=0.035)
 
 
+def test_a_chain_of_near_copies_is_one_class(spark):
+    """Each text resembles only the ones beside it, so no single document could tie the class together."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+    texts = [" ".join(words[i * 20 : i * 20 + 200]) for i in range(11)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_copies.near_copies(docs).collect()
+    assert {(r.doc_id, r.class_id, r.links) for r in got} == {(i, 0, 1 if i in (0, 10) else 2) for i in range(11)}
+
+
 def test_near_copies_are_what_links_connect(corpus):
     docs, texts = corpus
     ids = list(texts)
