@@ -26,7 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_PLACES = 5
-ORDERS = 4  # ways in which buckets choose the document that the others are held against, per look
+ORDERS = 4  # ways in which the bands choose the document that a bucket's others are held against
+CHOICES = 16  # documents that a bucket chooses once its first choice left several classes in it
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -107,26 +108,32 @@ def multiset_overlap(a: pa.Array, b: pa.Array) -> np.ndarray:
     return np.where(total > 0, shared / np.maximum(total - shared, 1), 1.0)
 
 
-def candidate_pairs(bands: DataFrame, look: int = 0) -> DataFrame:
-    """(a, b, class_a, class_b): documents of a bucket with the one that the bucket chose.
+def candidate_pairs(members: DataFrame, choices: int = 1, look: int = 0) -> DataFrame:
+    """(a, b, class_a, class_b): documents of a bucket with those that the bucket chose.
 
-    ``bands`` has doc_id, class_id and keys; documents of one class are not
-    paired. A bucket gives at most as many pairs as it has documents. Bands
-    choose under different random orders, which change with every ``look``, so
-    a document of a large class is held against several others of it.
+    ``members`` has band, key, doc_id and class_id; documents of one class are
+    not paired. A bucket gives at most ``choices`` pairs for each of its
+    documents. Bands choose under different random orders, so a document of a
+    large class is held against several others of it.
     """
-    rows = bands.select("doc_id", "class_id", F.posexplode("keys").alias("band", "key"))
-    rows = rows.withColumn("order", F.xxhash64(F.col("band") % ORDERS, F.lit(look), "doc_id"))
+    rows = members.withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(choices - 1))))
+    rows = rows.withColumn("order", F.xxhash64(F.col("band") % ORDERS, "choice", F.lit(look), "doc_id"))
     one = F.min_by(F.struct("doc_id", "class_id"), "order").alias("chosen")
-    chosen = rows.groupBy("band", "key").agg(one, F.count(F.lit(1)).alias("size")).filter("size > 1")
-    met = rows.join(chosen, ["band", "key"]).filter("class_id != chosen.class_id")
-    ends = F.array_sort(F.array(F.struct("doc_id", "class_id"), "chosen"))
-    ends = met.select(ends.alias("ends")).distinct()
+    chosen = rows.groupBy("band", "key", "choice").agg(one, F.count(F.lit(1)).alias("size")).filter("size > 1")
+    met = rows.join(chosen, ["band", "key", "choice"]).filter("class_id != chosen.class_id")
+    ends = met.select(F.array_sort(F.array(F.struct("doc_id", "class_id"), "chosen")).alias("ends")).distinct()
     return ends.selectExpr(
         "ends[0].doc_id as a", "ends[1].doc_id as b", "ends[0].class_id as class_a", "ends[1].class_id as class_b"
     )
 
 
+def mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` under their present ``classes``, without the buckets that hold one class only."""
+    now = members.drop("class_id").join(classes, "doc_id")
+    ends = now.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    return now.join(ends.filter("low < high").select("band", "key"), ["band", "key"], "left_semi")
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id, links) for every document.
 
@@ -162,7 +169,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     # Two documents that only resemble each other may both miss the document that their buckets chose.
     # So buckets that still hold several classes choose again, until that joins no more classes.
     classes = firsts.select("doc_id", F.col("doc_id").alias("class_id"))
-    signatures = firsts.filter("keys is not null").select("doc_id", "keys")
+    members = firsts.select("doc_id", F.col("doc_id").alias("class_id"), F.posexplode("keys").alias("band", "key"))
     tried, links = [], []
     while not links or not links[-1].isEmpty():
         if links:
@@ -170,7 +177,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             joined = components(ends).withColumnRenamed("node", "class_id")
             classes = classes.join(joined, "class_id", "left")
             classes = reliable_checkpoint(classes.select("doc_id", F.coalesce("root", "class_id").alias("class_id")))
-        pairs = candidate_pairs(signatures.join(classes, "doc_id"), len(links))
+            members = reliable_checkpoint(mixed_buckets(members, classes))
+        pairs = candidate_pairs(members, CHOICES if links else 1, len(links))
         for earlier in tried:
             pairs = pairs.join(earlier, ["a", "b"], "left_anti")
         pairs = reliable_checkpoint(pairs)
