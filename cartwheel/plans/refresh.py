@@ -102,5 +102,5 @@ def nightly_refresh(
             _, step_report = run()
             report.append(("score", table, step_report["rows"], step_report.get(metric) if metric else None, "ok"))
         except (ValueError, RuntimeError, PySparkException) as err:
-            report.append(("score", table, None, None, f"failed: {err}"[:500]))
+            report.append(("score", table, None, None, f"failed: {err}"))
     return spark.createDataFrame(report, "step string, table string, rows bigint, metric double, status string")

@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.session import reliable_checkpoint
+
 VERSION_PREFIX = "v="
 
 
@@ -112,9 +114,11 @@ def _any_null(df: DataFrame, cols: list[str]):
 def publish_scores(df: DataFrame, table_dir: str, key: list[str]) -> int:
     """Check that ``key`` is non-NULL and unique, then replace the stored
     table as a whole; return the number of rows written. A refused table
-    leaves the previous version current."""
-    check_key(df, key)
-    return replace_table(df, table_dir)
+    leaves the previous version current. The scores are computed once, so the
+    rows checked are the rows published."""
+    scores = reliable_checkpoint(df)
+    check_key(scores, key)
+    return replace_table(scores, table_dir)
 
 
 def append_partitions(df: DataFrame, table_dir: str, partition_col: str) -> None:

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.sources import store
 
@@ -33,6 +34,19 @@ def test_publish_refuses_bad_keys_and_keeps_old_table(spark, scratch):
     assert sorted(tuple(r) for r in store.read_current(spark, table).collect()) == [(1, 1.0), (2, 2.0)]
 
 
+def test_publish_computes_the_scores_once(spark, scratch):
+    runs = spark.sparkContext.accumulator(0)
+
+    def score(k):
+        runs.add(1)
+        return k / 2
+
+    rows = spark.createDataFrame([(1,), (2,)], "hshd_num bigint")
+    scored = rows.withColumn("clv", F.udf(score, "double").asNondeterministic()("hshd_num"))
+    assert store.publish_scores(scored, os.path.join(scratch, "once"), ["hshd_num"]) == 2
+    assert runs.value == 2
+
+
 def test_append_partitions_lands_each_batch_once(spark, scratch):
     table = os.path.join(scratch, "appended")
     batch = spark.createDataFrame([(7, 1), (7, 2)], "upload_id bigint, v int")
