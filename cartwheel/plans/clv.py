@@ -93,7 +93,7 @@ def score_clv(frame: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
     """
     fit = fit_clv(frame)
     model_dir = save_pipeline(fit.model, os.path.join(out_dir, "models", "clv"))
-    rows = publish_scores(clv_scores(fit.model, frame), os.path.join(out_dir, "clv_scores"), ["hshd_num"])
+    rows = publish_scores(clv_scores(fit.model, fit.split), os.path.join(out_dir, "clv_scores"), ["hshd_num"])
     fit.split.unpersist()
     spark = frame.sparkSession
     report = {"mae": fit.mae, "n_test": fit.n_test, "rows": rows, "model": model_dir, "medians": fit.medians}

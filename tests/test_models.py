@@ -43,6 +43,16 @@ def test_clv_scores_every_row_and_round_trips(spark, scratch):
     assert sorted(tuple(r) for r in scores.collect()) == sorted(tuple(r) for r in again.collect())
 
 
+def test_clv_job_publishes_a_score_for_every_household(spark, scratch):
+    frame = _clv_frame(spark, 200)
+    published, report = clv.score_clv(frame, scratch)
+    scores = {r.hshd_num: r.clv_pred for r in published.collect()}
+    assert report["rows"] == 200 and report["n_test"] == 40
+    again = clv.load_and_score(report["model"], frame)
+    assert scores == {r.hshd_num: r.clv_pred for r in again.collect()}
+    assert set(scores) == set(range(200)) and None not in scores.values()
+
+
 def test_model_comparison_rows(spark):
     frame = _clv_frame(spark)
     split = clv.split_holdout(frame, ["hshd_num"], 0.2, 117)
