@@ -3,17 +3,17 @@
 A document is the multiset of its runs of five words. BagMinHash gives it a
 signature whose places agree between two documents as often as their
 multisets overlap (weighted Jaccard). Documents that agree on a band of places
-become candidates, exact multiset overlap decides, and linked documents form
-one class.
+share a bucket. All documents of a bucket are compared with each other by exact
+multiset overlap, and linked documents form one class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +26,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_PLACES = 5
-ORDERS = 4  # ways in which the bands choose the document that a bucket's others are held against
-CHOICES = 16  # documents that a bucket chooses once its first choice left several classes in it
+BLOCK_TEXTS = 1024  # a larger bucket is compared block by block
+BLOCK_BYTES = 4 << 20
+CELLS = 1 << 22  # of a matrix of texts and what they have, filled at a time
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,42 +97,100 @@ def band_keys(texts: pa.Array) -> list[np.ndarray | None]:
     return [k if has else None for k, has in zip(keys.view(np.int64), some, strict=True)]
 
 
-def multiset_overlap(a: pa.Array, b: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingles of ``a[i]`` and ``b[i]``; 1 if neither has any."""
-    sides = [count_shingles(*shingle_hashes(find_words(side), SHINGLE_WORDS)) for side in (a, b)]
-    total = sum(np.bincount(text, weights=count, minlength=len(a)) for text, _, count in sides)
-    text, shingle, count = (np.concatenate(x) for x in zip(*sides, strict=True))
-    order = np.lexsort((shingle, text))
-    text, shingle, count = text[order], shingle[order], count[order]
-    both = np.flatnonzero((text[1:] == text[:-1]) & (shingle[1:] == shingle[:-1]))
-    shared = np.bincount(text[both], weights=np.minimum(count[both], count[both + 1]), minlength=len(a))
+def shared_counts(n: int, owner: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """How many items two of ``n`` owners have in common, given distinct (owner, item) pairs."""
+    _, item, holders = np.unique(item, return_inverse=True, return_counts=True)
+    several = holders > 1
+    column = (np.cumsum(several) - 1)[item]
+    owner, column = owner[several[item]], column[several[item]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((n, n), dtype=np.float64)
+    width = max(1, CELLS // max(n, 1))
+    for low in range(0, int(several.sum()), width):
+        part = slice(*np.searchsorted(column, [low, low + width]))
+        has = np.zeros((n, min(width, int(several.sum()) - low)), dtype=np.float32)
+        has[owner[part], column[part] - low] = 1
+        shared += has @ has.T
+    return shared
+
+
+def multiset_overlaps(texts: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingles of each two texts; 1 if neither has any."""
+    text, shingle, count = count_shingles(*shingle_hashes(find_words(texts), SHINGLE_WORDS))
+    # The first, second and further occurrences of a shingle are items of their own, which makes the multiset a set.
+    turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    item = mix(np.repeat(shingle, count) + turn.astype(np.uint64) * _STEP)
+    shared = shared_counts(len(texts), np.repeat(text, count), item)
+    sizes = np.bincount(text, weights=count, minlength=len(texts))
+    np.fill_diagonal(shared, sizes)
+    total = sizes[:, None] + sizes
     return np.where(total > 0, shared / np.maximum(total - shared, 1), 1.0)
 
 
-def candidate_pairs(members: DataFrame, choices: int = 1, look: int = 0) -> DataFrame:
-    """(a, b, class_a, class_b): documents of a bucket with those that the bucket chose.
+def smallest_connected(linked: np.ndarray) -> np.ndarray:
+    """The smallest row that links connect each row to, for a symmetric matrix of links."""
+    root = np.arange(len(linked))
+    while True:
+        near = np.minimum(root, np.where(linked, root, len(root)).min(axis=1, initial=len(root)))
+        lower = root.copy()
+        np.minimum.at(lower, root, near)
+        lower = np.minimum(lower, near)
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
+
+
+def buckets_to_compare(signed: DataFrame) -> DataFrame:
+    """(doc_id, digest, buckets): where each text meets others, as an ordered array of (key, blocks).
 
-    ``members`` has band, key, doc_id and class_id; documents of one class are
-    not paired. A bucket gives at most ``choices`` pairs for each of its
-    documents. Bands choose under different random orders, so a document of a
-    large class is held against several others of it.
+    ``signed`` has doc_id, digest, keys and size, the bytes of the text. Of
+    buckets with the same texts one is enough. ``blocks`` tells into how many
+    parts a bucket is dealt.
     """
-    rows = members.withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(choices - 1))))
-    rows = rows.withColumn("order", F.xxhash64(F.col("band") % ORDERS, "choice", F.lit(look), "doc_id"))
-    one = F.min_by(F.struct("doc_id", "class_id"), "order").alias("chosen")
-    chosen = rows.groupBy("band", "key", "choice").agg(one, F.count(F.lit(1)).alias("size")).filter("size > 1")
-    met = rows.join(chosen, ["band", "key", "choice"]).filter("class_id != chosen.class_id")
-    ends = met.select(F.array_sort(F.array(F.struct("doc_id", "class_id"), "chosen")).alias("ends")).distinct()
-    return ends.selectExpr(
-        "ends[0].doc_id as a", "ends[1].doc_id as b", "ends[0].class_id as class_a", "ends[1].class_id as class_b"
-    )
+    members = signed.select("doc_id", "digest", "size", F.explode("keys").alias("key"))
+    held = [F.bit_xor(F.xxhash64(F.lit(i), "digest")).alias(f"held_{i}") for i in range(2)]
+    buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("bytes"), *held)
+    buckets = buckets.filter("texts > 1").groupBy("texts", "bytes", "held_0", "held_1").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")
+    met = members.join(buckets.select("key", blocks), "key")
+    return met.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_list(F.struct("key", "blocks"))).alias("buckets"))
 
 
-def mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """``members`` under their present ``classes``, without the buckets that hold one class only."""
-    now = members.drop("class_id").join(classes, "doc_id")
-    ends = now.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    return now.join(ends.filter("low < high").select("band", "key"), ["band", "key"], "left_semi")
+def bucket_links(texts: DataFrame, similarity: float) -> DataFrame:
+    """(a, b, links): documents with links in a bucket, and the smallest one that these connect them to.
+
+    ``texts`` has doc_id, text and buckets. Every two blocks of a bucket meet
+    in a group of their own, so all its documents are compared. ``links``
+    counts a link only in the first bucket that its two documents share.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks().sort_by("doc_id")
+        doc, block = (group[name].to_numpy() for name in ("doc_id", "block"))
+        linked = multiset_overlaps(group["text"].combine_chunks()) >= similarity
+        np.fill_diagonal(linked, False)
+        if group["low"][0] != group["high"][0]:
+            linked &= block[:, None] != block
+        root = smallest_connected(linked)
+        earlier = group["earlier"].combine_chunks()
+        owner = np.repeat(np.arange(len(doc)), np.diff(earlier.offsets.to_numpy()))
+        counted = linked & (shared_counts(len(doc), owner, earlier.flatten().to_numpy()) == 0)
+        some = linked.any(axis=1)
+        return pa.table({"a": doc[some], "b": doc[root[some]], "links": counted.sum(axis=1)[some]})
+
+    met = texts.select("doc_id", "text", "buckets", F.explode("buckets").alias("bucket"))
+    met = met.select(
+        "doc_id",
+        "text",
+        "bucket.key",
+        F.expr("transform(filter(buckets, x -> x.key < bucket.key), x -> x.key)").alias("earlier"),
+        F.expr("cast(pmod(xxhash64(doc_id), bucket.blocks) as int)").alias("block"),
+        F.explode(F.expr("sequence(0, bucket.blocks - 1)")).alias("other"),
+    )
+    met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    return met.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long, links long")
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -153,43 +212,23 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             for low, high in slices(batch.column(1)):
                 part = batch.slice(low, high - low)
                 keys = pa.array(band_keys(part.column(1)), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), keys], names=["doc_id", "digest", "keys"])
+                sizes = pc.binary_length(part.column(1)).cast(pa.int64())
+                arrays = [part.column(0), part.column(2), sizes, keys]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "digest", "size", "keys"])
 
     digested = texts.withColumn("digest", F.sha2("text", 256))
-    signed = reliable_checkpoint(digested.mapInArrow(sign, "doc_id long, digest string, keys array<long>"))
+    signed = reliable_checkpoint(digested.mapInArrow(sign, "doc_id long, digest string, size long, keys array<long>"))
     # One document stands for all with its text.
-    firsts = signed.groupBy("digest").agg(F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("doc_id"))
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in slices(batch.column(3)):
-                part = batch.slice(low, high - low)
-                close = multiset_overlap(part.column(2), part.column(3)) >= similarity
-                yield part.select(["a", "b"]).filter(pa.array(close))
-
-    # Two documents that only resemble each other may both miss the document that their buckets chose.
-    # So buckets that still hold several classes choose again, until that joins no more classes.
-    classes = firsts.select("doc_id", F.col("doc_id").alias("class_id"))
-    members = firsts.select("doc_id", F.col("doc_id").alias("class_id"), F.posexplode("keys").alias("band", "key"))
-    tried, links = [], []
-    while not links or not links[-1].isEmpty():
-        if links:
-            ends = pairs.join(links[-1], ["a", "b"]).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-            joined = components(ends).withColumnRenamed("node", "class_id")
-            classes = classes.join(joined, "class_id", "left")
-            classes = reliable_checkpoint(classes.select("doc_id", F.coalesce("root", "class_id").alias("class_id")))
-            members = reliable_checkpoint(mixed_buckets(members, classes))
-        pairs = candidate_pairs(members, CHOICES if links else 1, len(links))
-        for earlier in tried:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        pairs = reliable_checkpoint(pairs)
-        tried.append(pairs.select("a", "b"))
-        both = tried[-1].join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        both = both.select("a", "b", "text_a", "text_b")
-        links.append(reliable_checkpoint(both.mapInArrow(confirm, "a long, b long").distinct()))
-    linked = reduce(DataFrame.union, links).select(F.explode(F.array("a", "b")).alias("doc_id"))
-    linked = linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
-    named = firsts.select("doc_id", "digest").join(classes, "doc_id").join(linked, "doc_id", "left")
-    named = named.select("digest", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
+    firsts = signed.groupBy("digest").agg(
+        F.min_by(F.struct("size", "keys"), "doc_id").alias("signed"), F.min("doc_id").alias("doc_id")
+    )
+    met = buckets_to_compare(firsts.select("doc_id", "digest", "signed.*"))
+    compared = digested.join(met, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+    links = reliable_checkpoint(bucket_links(compared, similarity))
+    classes = components(links).withColumnRenamed("node", "doc_id")
+    linked = links.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
+    named = firsts.select("doc_id", "digest").join(classes, "doc_id", "left").join(linked, "doc_id", "left")
+    named = named.select("digest", F.coalesce("root", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     return signed.select("doc_id", "digest").distinct().join(named, "digest").select("doc_id", "class_id", "links")
 
 

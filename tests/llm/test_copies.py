@@ -52,9 +52,8 @@ def overlap(a, b):
 
 def test_overlap_of_multisets(corpus):
     texts = list(corpus[1].values())
-    a, b = texts[1:] + texts[-3:], texts[:-1] + texts[-3:]
-    got = near_copies.multiset_overlap(pa.array(a), pa.array(b))
-    assert got == pytest.approx([overlap(x, y) for x, y in zip(a, b, strict=True)])
+    got = near_copies.multiset_overlaps(pa.array(texts))
+    assert got == pytest.approx(np.array([[overlap(x, y) for y in texts] for x in texts]))
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -77,6 +76,22 @@ def test_a_chain_of_near_copies_is_one_class(spark):
     assert {(r.doc_id, r.class_id, r.links) for r in got} == {(i, 0, 1 if i in (0, 10) else 2) for i in range(11)}
 
 
+@pytest.mark.parametrize("block", [1024, 150])
+def test_a_pair_is_found_among_many_texts_that_nearly_resemble_it(spark, monkeypatch, block):
+    """Made-up pages of one template: only every hundredth has a near copy, and all links are counted."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    rng = random.Random(8)
+    template = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(200)]
+    texts = [" ".join(template + ["".join(rng.choices("klmnop", k=8)) for _ in range(32)]) for _ in range(600)]
+    pairs = {i: i + 1 for i in range(0, 600, 100)}
+    for a, b in pairs.items():
+        texts[b] = texts[a] + " more"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.class_id, r.links) for r in near_copies.near_copies(docs).collect()}
+    first = {b: a for a, b in pairs.items()}
+    assert got == {(i, first.get(i, i), int(i in pairs or i in first)) for i in range(600)}
+
+
 def test_near_copies_are_what_links_connect(corpus):
     docs, texts = corpus
     ids = list(texts)
