@@ -92,6 +92,13 @@ def test_a_pair_is_found_among_many_texts_that_nearly_resemble_it(spark, monkeyp
     assert got == {(i, first.get(i, i), int(i in pairs or i in first)) for i in range(600)}
 
 
+def test_every_link_of_a_class_is_counted(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(60)], "doc_id long, text string")
+    assert {(r.class_id, r.links) for r in near_copies.near_copies(docs).collect()} == {(0, 59)}
+
+
 def test_near_copies_are_what_links_connect(corpus):
     docs, texts = corpus
     ids = list(texts)
