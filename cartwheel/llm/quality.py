@@ -4,12 +4,14 @@ Two logistic regressions look at different sides of a document: one at its
 text, one at its source, language and length. Starting from the labelled
 documents, each round lets either view label the unlabelled documents that it
 is surest of, for the other one to learn from. Both views are then calibrated
-on labelled documents kept aside and added up as evidence.
+on labelled documents kept aside and added up as evidence. Good quality and
+toxic content are learned separately, and either can reject a document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,9 +27,11 @@ POOL_ROWS = 6000  # unlabelled documents that the views label for each other, at
 ROUNDS = 4
 SURE_ROWS = 200  # per view, class and round
 KEEP_FROM = 0.5
+TOXIC_ABOVE = 0.5
 
 HASHED_WORDS = 256
 METADATA = 128
+TELLING_WORDS = 32  # per label, words whose presence alone tells much
 _KINDS = np.zeros(256, dtype=np.uint8)  # of bytes: 1 upper case, 2 lower case, 3 digit, 4 sign, 5 beyond ASCII
 for _kind, _bytes in enumerate((range(65, 91), range(97, 123), range(48, 58)), start=1):
     _KINDS[list(_bytes)] = _kind
@@ -35,8 +39,8 @@ _KINDS[[b for b in range(33, 127) if not chr(b).isalnum()]] = 4
 _KINDS[128:] = 5
 
 
-def content_features(texts: pa.Array) -> np.ndarray:
-    """One row per text: what its words look like, how often they repeat, and hashed words."""
+def content_features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
+    """One row per text: what its words look like, how often they repeat, hashed words, and which ``telling`` ones it has."""
     words = find_words(texts)
     hashes = word_hashes(words)
     n = len(texts)
@@ -54,7 +58,27 @@ def content_features(texts: pa.Array) -> np.ndarray:
     hashed = np.bincount(text * HASHED_WORDS + (hashes % np.uint64(HASHED_WORDS)).astype(np.int64), minlength=n * HASHED_WORDS)
     hashed = np.sqrt(hashed.reshape(n, HASHED_WORDS) / some[:, None])
     shape = [signs, np.log1p(length), varied, np.log1p(counts) / 10, counts == 0]
-    return np.column_stack([kinds * 4, *shape, hashed]).astype(np.float32)
+    has = np.zeros((n, len(telling)))
+    if len(telling):
+        place = np.minimum(np.searchsorted(telling, hashes), len(telling) - 1)
+        found = telling[place] == hashes
+        has[text[found], place[found]] = 1
+    return np.column_stack([kinds * 4, *shape, hashed, has]).astype(np.float32)
+
+
+def telling_words(words: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+    """Hashes of the words whose presence differs most between the classes, given each text's distinct words.
+
+    A few words can decide about a long text, where shares of all words hardly change.
+    """
+    if len(set(y.tolist())) < 2:
+        return np.zeros(0, dtype=np.uint64)
+    word, at = np.unique(np.concatenate(words), return_inverse=True)
+    of = np.repeat(y, [len(x) for x in words])
+    share = [np.bincount(at, weights=of == label, minlength=len(word)) / (y == label).sum() for label in (0, 1)]
+    both = np.bincount(at, minlength=len(word)) / len(y)
+    apart = np.abs(share[1] - share[0]) / np.sqrt(both * (1 - both) + 1 / len(y))
+    return word[np.argsort(-apart, kind="stable")[:TELLING_WORDS]]
 
 
 def metadata_features(metadata: pd.DataFrame) -> np.ndarray:
@@ -110,29 +134,37 @@ class LogisticView:
         return self.slope * self.margin(x) + self.shift
 
 
-class QualityModel:
-    """Both views, and the log odds of good quality among labelled documents."""
+class CoTrained:
+    """Both views of one label, and its log odds among labelled documents."""
 
     def __init__(self, views: tuple[LogisticView, LogisticView] | None, prior: float):
         self.views, self.prior = views, prior
 
     def score(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
-        """Probability of good quality; views agree on the prior, which counts once."""
+        """Probability of the label; views agree on the prior, which counts once."""
         if self.views is None:
             return np.full(len(content), 1 / (1 + np.exp(-self.prior)))
         odds = self.views[0].evidence(content) + self.views[1].evidence(metadata) - self.prior
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
+class QualityModel(NamedTuple):
+    """What tells good quality, what tells toxic content, and the ordered hashes of words that both look for."""
+
+    quality: CoTrained
+    toxic: CoTrained
+    telling: np.ndarray
+
+
 def co_train(
     labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS
-) -> QualityModel:
+) -> CoTrained:
     """Train both views; every fourth labelled row is kept aside for calibration."""
     share = (y.sum() + 1) / (len(y) + 2)
     prior = float(np.log(share / (1 - share)))
     aside = np.arange(len(y)) % 4 == 3
     if any(len(set(part.tolist())) < 2 for part in (y[aside], y[~aside])):
-        return QualityModel(None, prior)
+        return CoTrained(None, prior)
     views = LogisticView(), LogisticView()
     x, labels = [[view[~aside]] for view in labelled], [[y[~aside]], [y[~aside]]]
     free = np.ones(len(pool[0]), dtype=bool)
@@ -147,11 +179,12 @@ def co_train(
             evidence = views[teacher].evidence(pool[teacher][left])
             for label, sure in ((1, evidence), (0, -evidence)):
                 best = np.argsort(-sure, kind="stable")[:SURE_ROWS]
-                best = best[sure[best] > np.log(9)]  # nine to one
+                # Nine to one, and as much beyond what the label's share says of any document.
+                best = best[sure[best] > np.log(9) + max(0.0, prior if label else -prior)]
                 x[learner].append(pool[learner][left[best]])
                 labels[learner].append(np.full(len(best), label))
                 free[left[best]] = False
-    return QualityModel(views, prior)
+    return CoTrained(views, prior)
 
 
 _COLUMNS = ["doc_id", "text", "source", "lang", "n_chars"]
@@ -161,19 +194,40 @@ def _metadata(part: pa.RecordBatch) -> np.ndarray:
     return metadata_features(part.select(["source", "lang", "n_chars"]).to_pandas())
 
 
-def _first_rows(docs: DataFrame, ids: DataFrame, rows: int) -> pd.DataFrame:
-    """Features of the ``rows`` documents of ``ids`` that come first in a fixed random order."""
+def _first_docs(docs: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` documents of ``ids`` that come first in a fixed random order."""
     chosen = ids.withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(rows).drop("order")
+    return docs.join(chosen, "doc_id").select(*_COLUMNS, "good")
+
+
+def _label_words(found: DataFrame) -> np.ndarray:
+    """Telling words of labelled documents, without the ones that ``co_train`` keeps aside."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in slices(batch.column("text")):
+                part = batch.slice(low, high - low)
+                words = find_words(part.column("text"))
+                each = [np.unique(x).view(np.int64) for x in np.split(word_hashes(words), words.first[1:-1])]
+                arrays = [part.column("doc_id"), part.column("good"), pa.array(each, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "good", "words"])
+
+    rows = found.mapInArrow(distinct, "doc_id long, good int, words array<long>").toArrow().to_pandas()
+    rows = rows.sort_values("doc_id", kind="stable")[np.arange(len(rows)) % 4 != 3]
+    return telling_words([x.view(np.uint64) for x in rows["words"]], rows["good"].to_numpy())
+
+
+def _features(found: DataFrame, telling: np.ndarray) -> pd.DataFrame:
+    """Both views of labelled or unlabelled documents, in order of doc_id."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch.column("text")):
                 part = batch.slice(low, high - low)
-                both = [list(content_features(part.column("text"))), list(_metadata(part))]
+                both = [list(content_features(part.column("text"), telling)), list(_metadata(part))]
                 arrays = [part.column("doc_id"), part.column("good"), *(pa.array(x, pa.list_(pa.float32())) for x in both)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "good", "content", "metadata"])
 
-    found = docs.join(chosen, "doc_id").select(*_COLUMNS, "good")
     schema = "doc_id long, good int, content array<float>, metadata array<float>"
     return found.mapInArrow(features, schema).toArrow().to_pandas().sort_values("doc_id", kind="stable")
 
@@ -182,25 +236,40 @@ def _stack(column: pd.Series, width: int) -> np.ndarray:
     return np.stack(column.to_list()) if len(column) else np.zeros((0, width), dtype=np.float32)
 
 
+def _known(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, good): the stricter one where a document has several labels."""
+    stricter = F.max if label == "toxic" else F.min
+    return labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(stricter(label).cast("int").alias("good"))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from ``labels`` (doc_id, quality 0 or 1), joined to ``docs``.
+    """Learn from ``labels`` (doc_id, quality and toxic, each 0 or 1), joined to ``docs``.
 
-    Learns from at most ``LABELLED_ROWS`` labelled and ``POOL_ROWS``
+    Without the column toxic no document counts as toxic. Each label learns from at most ``LABELLED_ROWS`` labelled and ``POOL_ROWS``
     unlabelled documents, chosen by a hash of their ids.
     """
-    known = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    if "toxic" not in labels.columns:
+        labels = labels.withColumn("toxic", F.lit(None).cast("int"))
     ids = docs.select("doc_id").filter("doc_id is not null")
     unknown = ids.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
-    labelled = _first_rows(docs, ids.distinct().join(known, "doc_id"), LABELLED_ROWS)
-    pool = _first_rows(docs, unknown, POOL_ROWS)
-    width = 11 + HASHED_WORDS
-    views = [(_stack(rows["content"], width), _stack(rows["metadata"], METADATA)) for rows in (labelled, pool)]
-    return co_train(views[0], labelled["good"].to_numpy(dtype=float), views[1])
+    found = [_first_docs(docs, ids.distinct().join(_known(labels, x), "doc_id"), LABELLED_ROWS) for x in ("quality", "toxic")]
+    telling = np.unique(np.concatenate([_label_words(rows) for rows in found]))
+    width = 11 + HASHED_WORDS + len(telling)
+
+    def views(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return _stack(rows["content"], width), _stack(rows["metadata"], METADATA)
+
+    pool = views(_features(_first_docs(docs, unknown, POOL_ROWS), telling))
+    labelled = [_features(rows, telling) for rows in found]
+    return QualityModel(*(co_train(views(x), x["good"].to_numpy(dtype=float), pool) for x in labelled), telling)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """(doc_id, score, kept) for every row: the probability of good quality, and whether it reaches ``keep_from``.
+    """(doc_id, score, kept, toxic) for every row.
 
+    ``score`` is the probability of good quality and ``toxic`` that of toxic
+    content. A document is kept if its score reaches ``keep_from`` and it is
+    not more likely toxic than not.
     Nulls in any column count as their own value; a null text has no words.
     """
 
@@ -208,11 +277,13 @@ def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_
         for batch in batches:
             for low, high in slices(batch.column("text")):
                 part = batch.slice(low, high - low)
-                score = model.score(content_features(part.column("text")), _metadata(part))
-                arrays = [part.column("doc_id"), pa.array(score), pa.array(score >= keep_from)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "score", "kept"])
+                views = content_features(part.column("text"), model.telling), _metadata(part)
+                score, toxic = model.quality.score(*views), model.toxic.score(*views)
+                kept = (score >= keep_from) & (toxic <= TOXIC_ABOVE)
+                arrays = [part.column("doc_id"), pa.array(score), pa.array(kept), pa.array(toxic)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "score", "kept", "toxic"])
 
-    return _typed(docs).mapInArrow(run, "doc_id long, score double, kept boolean")
+    return _typed(docs).mapInArrow(run, "doc_id long, score double, kept boolean, toxic double")
 
 
 def _typed(docs: DataFrame) -> DataFrame:
@@ -229,5 +300,5 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones."""
     docs = read_corpus_table(spark, tables_dir, "documents", *_COLUMNS)
-    labels = read_corpus_table(spark, tables_dir, "labels", "doc_id", "quality")
+    labels = read_corpus_table(spark, tables_dir, "labels", "doc_id", "quality", "toxic")
     return score_quality(docs, train(_typed(docs), labels))

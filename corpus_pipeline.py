@@ -19,7 +19,8 @@ from cartwheel.session import job_folder
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.drop_low_quality(docs, read_corpus_table(spark, tables_dir, "labels", "doc_id", "quality"))
+    labels = read_corpus_table(spark, tables_dir, "labels", "doc_id", "quality", "toxic")
+    return quality.drop_low_quality(docs, labels)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -211,10 +211,12 @@ def test_quality_of_documents_not_learned_from(spark, data_root):
     labels = read_corpus_table(spark, f"{data_root}/sf0.1", "labels")
     aside = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
     scored = quality.score_quality(docs, quality.train(quality._typed(docs), labels.filter(~aside)))
-    rows = scored.join(labels.filter(aside), "doc_id").collect()
-    good, bad = [r.kept for r in rows if r.quality == 1], [r.kept for r in rows if r.quality == 0]
+    rows = scored.join(labels.filter(aside).withColumnRenamed("toxic", "toxic_label"), "doc_id").collect()
+    good, bad = [r.kept for r in rows if r.quality == 1 and not r.toxic_label], [r.kept for r in rows if r.quality == 0]
+    toxic = [r.kept for r in rows if r.toxic_label]
     assert np.mean(good) > 0.97
     assert np.mean(bad) < 0.2
+    assert np.mean(toxic) < 0.2
 
 
 def test_quality_of_odd_rows(corpus, no_documents, spark):
