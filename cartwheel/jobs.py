@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.operators import baskets, households, prep, reports, scores
+from cartwheel.operators import baskets, cleaning, cohorts, households, prep, recommendations, reports, scores
+from cartwheel.operators import basket_rules as rules
 from cartwheel.plans import churn as churn_plan
 from cartwheel.plans import clv as clv_plan
 from cartwheel.plans import cross_sell as cross_sell_plan
@@ -41,6 +42,7 @@ AS_OF = "2020-08-15"
 INACTIVE_DAYS = 56
 CUTOFF = "2019-08-17"
 N_SEEDS = 40
+CHURN_TEST_DATES = ["2020-04-25", "2020-06-20", "2020-08-15"]
 CLV_FEATURES = ["hist_spend", "hist_baskets", "recency_days"]
 
 
@@ -112,6 +114,21 @@ def basket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_summary(read_transactions(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active households and spend per starting month and month since."""
+    return cohorts.cohort_retention(read_transactions(spark, tables_dir))
+
+
+def clean_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the purchase lines with tidy text and one set of product and household attributes."""
+    table_dir = os.path.join(job_folder(spark, "clean_purchase_lines"), "purchase_lines")
+    lines = cleaning.clean_purchase_lines(
+        read_transactions(spark, tables_dir), read_products(spark, tables_dir), read_households(spark, tables_dir)
+    )
+    store.replace_table(lines, table_dir)
+    return store.read_current(spark, table_dir)
+
+
 # Training frames and preparation -------------------------------------------
 
 
@@ -210,6 +227,23 @@ def attach_top_targets(spark: SparkSession, tables_dir: str, n_seeds: int = N_SE
     return baskets.top_targets_per_seed(attach_probability(spark, tables_dir, n_seeds), k)
 
 
+def basket_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.005) -> DataFrame:
+    """Rules from any number of products in a basket to one more."""
+    return rules.basket_rules(read_transactions(spark, tables_dir), min_support)
+
+
+def household_recommendations(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS, k: int = 10) -> DataFrame:
+    """Every household's likeliest products that it has never bought."""
+    return recommendations.household_recommendations(read_transactions(spark, tables_dir), n_seeds, k)
+
+
+def recommendation_backtest(
+    spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, n_seeds: int = N_SEEDS, k: int = 10
+) -> DataFrame:
+    """How often households later buy what was recommended to them, next to best sellers."""
+    return recommendations.recommendation_backtest(read_transactions(spark, tables_dir), cutoff, n_seeds, k)
+
+
 def cross_sell_candidates(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
     """Every ordered pair of two different seeds."""
     return baskets.cross_sell_candidates(baskets.seed_products(read_transactions(spark, tables_dir), n_seeds))
@@ -354,6 +388,11 @@ def score_churn_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def churn_backtest(spark: SparkSession, tables_dir: str, test_dates: list[str] | None = None) -> DataFrame:
+    """The forward churn model tested on later periods than it learned from."""
+    return churn_plan.backtest_churn(read_transactions(spark, tables_dir), test_dates or CHURN_TEST_DATES, INACTIVE_DAYS)
+
+
 def score_cross_sell(spark: SparkSession, tables_dir: str, n_seeds: int = N_SEEDS) -> DataFrame:
     """Per-seed cross-sell models, ten targets per seed, published; models saved."""
     folder = job_folder(spark, "score_cross_sell")

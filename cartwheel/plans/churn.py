@@ -11,15 +11,19 @@ AUC is reported; every household is scored and the scores published as
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.calibration import Platt, fit_platt
+from cartwheel.operators.households import churn_features_forward
 from cartwheel.operators.metrics import roc_auc_value
 from cartwheel.operators.ordering import exact_medians
 from cartwheel.operators.prep import split_three_way
@@ -88,6 +92,12 @@ class ChurnFit:
     split: DataFrame
 
 
+def fit_trees(train: DataFrame, medians: dict, max_iter: int = 200, learning_rate: float = 0.05, seed: int = 42) -> PipelineModel:
+    """Boosted trees on the features that ``medians`` names, whose NULLs it fills."""
+    stages = [fill_stage(medians), assembler([f"f_{c}" for c in medians]), boosted_classifier(max_iter, learning_rate, seed=seed)]
+    return Pipeline(stages=stages).fit(train)
+
+
 def fit_churn(
     frame: DataFrame,
     max_iter: int = 200,
@@ -103,13 +113,7 @@ def fit_churn(
         split.unpersist()
         raise ValueError(f"churn training rows hold labels {sorted(classes)}; both 0 and 1 are needed")
     medians = exact_medians(train, features)
-    trees = Pipeline(
-        stages=[
-            fill_stage(medians),
-            assembler([f"f_{c}" for c in features]),
-            boosted_classifier(max_iter, learning_rate, seed=seed),
-        ]
-    ).fit(train)
+    trees = fit_trees(train, medians, max_iter, learning_rate, seed)
     calibration_rows = trees.transform(split.filter(F.col("split") == "calibration")).withColumn(
         "_margin", raw_margin()
     )
@@ -133,3 +137,44 @@ def score_churn(
     fit.split.unpersist()
     report = {"test_auc": fit.test_auc, "rows": rows, "model": model_dir, "medians": fit.medians}
     return read_current(frame.sparkSession, os.path.join(out_dir, "churn_scores")), report
+
+
+def fit_before(tx: DataFrame, as_of: dt.date, inactive_days: int, max_iter: int) -> tuple[PipelineModel | None, int]:
+    """Trees learned from the frame whose labels end the day before those of the ``as_of`` frame begin,
+    and its number of rows; no trees without a row. Lines after that day cannot reach the model."""
+    end = as_of - dt.timedelta(days=inactive_days + 1)
+    train = churn_features_forward(tx.filter(F.col("purchase") <= F.lit(end)), end, inactive_days).persist()
+    try:
+        n_train = train.count()
+        return fit_trees(train, exact_medians(train, FEATURES), max_iter) if n_train else None, n_train
+    finally:
+        train.unpersist()
+
+
+def backtest_churn(tx: DataFrame, test_dates: list[str], inactive_days: int = 56, max_iter: int = 200) -> DataFrame:
+    """How well the forward churn model ranks households of a later period than it learned from.
+
+    Each test date has a model of its own (see ``fit_before``). ``recency_auc`` ranks the same households by the days since their last
+    purchase. An AUC is NULL when the test rows hold one class only, ``auc``
+    also without training rows. The dates are fitted side by side, since each
+    fit is a long row of small Spark jobs.
+    """
+
+    def run(as_of: dt.date) -> tuple:
+        trees, n_train = fit_before(tx, as_of, inactive_days, max_iter)
+        test = churn_features_forward(tx, as_of, inactive_days).persist()
+        try:
+            n_test, churned = test.agg(F.count(F.lit(1)), F.sum(LABEL)).first()
+            recency_auc = roc_auc_value(test, LABEL, "recency_days") if n_test else None
+            auc = None
+            if trees and recency_auc is not None:
+                auc = roc_auc_value(trees.transform(test).withColumn("_margin", raw_margin()), LABEL, "_margin")
+            return as_of, n_train, n_test, churned / n_test if n_test else None, recency_auc, auc
+        finally:
+            test.unpersist()
+
+    dates = [dt.date.fromisoformat(d) for d in test_dates]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(inheritable_thread_target(tx.sparkSession)(run), dates))
+    schema = "as_of date, n_train bigint, n_test bigint, churn_rate double, recency_auc double, auc double"
+    return tx.sparkSession.createDataFrame(rows, schema)

@@ -1,6 +1,7 @@
 """Model jobs on small frames with a planted signal. Boosting rounds are cut
 down here to keep the tests quick; the jobs' defaults are the full ones."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -117,3 +118,24 @@ def test_cross_sell_keeps_the_smallest_targets(spark, scratch, data_root):
     seeds = sorted(found)
     assert len(seeds) == 15 and set(report["auc"]) == set(seeds)
     assert found == {s: set([t for t in seeds if t != s][:10]) for s in seeds}
+
+
+def test_backtest_model_never_sees_later_lines(spark, data_root):
+    as_of = dt.date(2020, 6, 20)
+    window_start = as_of - dt.timedelta(days=56)
+    tx = read_transactions(spark, os.path.join(data_root, "sf0.01"))
+    changed = tx.filter(F.col("purchase") < F.lit(window_start)).unionByName(
+        tx.filter(F.col("purchase") >= F.lit(window_start)).limit(50).withColumn("hshd_num", F.lit(7).cast("bigint"))
+    )
+    frame = churn.churn_features_forward(tx, as_of, 56)
+    scores = []
+    for lines in (tx, changed):
+        trees, n = churn.fit_before(lines, as_of, 56, max_iter=3)
+        scores.append((n, {r.hshd_num: r.probability for r in trees.transform(frame).select("hshd_num", "probability").collect()}))
+    assert scores[0] == scores[1]
+
+
+def test_backtest_rows(spark, tx):
+    rows = churn.backtest_churn(tx, ["2018-01-01", "2020-06-19"], 56, max_iter=2).collect()
+    assert tuple(rows[0])[1:] == (0, 0, None, None, None)
+    assert (rows[1].n_test, rows[1].auc is None) == (3, True)

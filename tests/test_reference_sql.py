@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from cartwheel import jobs
-from cartwheel.operators import baskets, households, prep, reports, scores
+from cartwheel.operators import baskets, cleaning, cohorts, households, prep, reports, scores
 
 CASES = {
     "household_search": (jobs.household_search, reports.HOUSEHOLD_SEARCH_SQL),
@@ -18,6 +18,8 @@ CASES = {
     "top_departments": (jobs.top_departments, reports.TOP_DEPARTMENTS_SQL),
     "department_weekly_spend": (jobs.department_weekly_spend, reports.DEPARTMENT_WEEKLY_SPEND_SQL),
     "attach_lift": (jobs.attach_lift, baskets.ATTACH_LIFT_SQL),
+    "cohort_retention": (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    "clean_purchase_lines": (jobs.clean_purchase_lines, cleaning.CLEAN_PURCHASE_LINES_SQL),
     "top_products": (jobs.top_products, reports.TOP_PRODUCTS_SQL),
     "transactions_summary": (jobs.transactions_summary, reports.TRANSACTIONS_SUMMARY_SQL),
     "basket_summary": (jobs.basket_summary, baskets.BASKET_SUMMARY_SQL),
