@@ -92,10 +92,23 @@ def mark_copies(docs: DataFrame, digest=content_digest) -> DataFrame:
     )
 
 
+def without_rows(docs: DataFrame, rows: DataFrame, how: str = "left_anti") -> DataFrame:
+    """``docs`` without the rows whose id and text are those of ``rows`` (doc_id, digest); a null text counts as empty."""
+    rows = rows.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    same = (content_digest(F.coalesce("text", F.lit(""))) == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return docs.join(rows, same, how)
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns kept."""
-    dropped = mark_copies(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    marked = mark_copies(docs)
+    rest = without_rows(docs, marked.filter("not kept"))
+    # Rows that repeat both id and text are all marked as kept.
+    repeated = marked.filter("kept").groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    if repeated.isEmpty():
+        return rest
+    once = without_rows(rest, repeated, "left_semi").withColumn("_text", F.coalesce("text", F.lit("")))
+    return without_rows(rest, repeated).unionByName(once.dropDuplicates(["doc_id", "_text"]).drop("_text"))
 
 
 def mark_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from cartwheel.llm.words import find_words, mix
 from cartwheel.session import reliable_checkpoint
 
 ORDER = 2
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 ASIDE = 8  # every eighth slice teaches the mixture weights
 STEPS_PER_OCTAVE = 4  # how finely shares are rounded when the weights are learned
 _BEGIN, _END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E6C63D0676A9A99)

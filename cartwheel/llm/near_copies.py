@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
+from cartwheel.llm.exact_copies import without_rows
 from cartwheel.llm.tables import read_corpus_table
 from cartwheel.llm.words import find_words, mix, shingle_hashes, slices
 from cartwheel.session import reliable_checkpoint
@@ -194,15 +195,15 @@ def bucket_links(texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id, links) for every document.
+    """(doc_id, class_id, links, digest) for every document.
 
     Two documents are linked if their multisets of five-word runs overlap by
     ``similarity`` or more; a class is what links connect, named by its
     smallest doc_id; ``links`` counts the document's confirmed links to other
     texts. Equal texts share a class. A text of fewer than five words is one
     run; texts without words are in one class only if they are equal, null
-    counting as empty. Rows that repeat a doc_id are one document; rows
-    without a doc_id are left out.
+    counting as empty. Rows that repeat a doc_id and its text are one document;
+    rows without a doc_id are left out. ``digest`` is the SHA-256 of the text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.filter("doc_id is not null")
@@ -229,13 +230,12 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     linked = links.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
     named = firsts.select("doc_id", "digest").join(classes, "doc_id", "left").join(linked, "doc_id", "left")
     named = named.select("digest", F.coalesce("root", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    return signed.select("doc_id", "digest").distinct().join(named, "digest").select("doc_id", "class_id", "links")
+    return signed.select("doc_id", "digest").distinct().join(named, "digest").select("doc_id", "class_id", "links", "digest")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest doc_id, all columns kept."""
-    dropped = near_copies(docs.select("doc_id", "text")).filter("doc_id != class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without_rows(docs, near_copies(docs.select("doc_id", "text")).filter("doc_id != class_id"))
 
 
 def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,28 +2,33 @@
 
 Two logistic regressions look at different sides of a document: one at its
 text, one at its source, language and length. Starting from the labelled
-documents, each round lets either view label the unlabelled documents that it
-is surest of, for the other one to learn from. Both views are then calibrated
-on labelled documents kept aside and added up as evidence. Good quality and
-toxic content are learned separately, and either can reject a document.
+documents, each round lets either view label those of all unlabelled documents
+that it is surest of, for the other one to learn from. Both views are then
+calibrated on labelled documents kept aside and added up as evidence. Good
+quality and toxic content are learned separately, and either can reject a
+document.
+
+What the views see of each document is computed once and stored, so a round
+reads numbers instead of texts, and only the surest few rows leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import read_corpus_table
 from cartwheel.llm.words import find_words, mix, slices, word_hashes
+from cartwheel.session import job_folder
 
 LABELLED_ROWS = 6000  # labelled documents to learn from, at most
-POOL_ROWS = 6000  # unlabelled documents that the views label for each other, at most
 ROUNDS = 4
 SURE_ROWS = 200  # per view, class and round
 KEEP_FROM = 0.5
@@ -156,42 +161,55 @@ class QualityModel(NamedTuple):
     telling: np.ndarray
 
 
-def co_train(
-    labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS
-) -> CoTrained:
-    """Train both views; every fourth labelled row is kept aside for calibration."""
+def co_train(x: np.ndarray, y: np.ndarray, surest: Callable | None = None, rounds: int = ROUNDS) -> CoTrained:
+    """Train both views; every fourth labelled row is kept aside for calibration.
+
+    ``surest(views, least, taken)`` finds unlabelled documents that a view is
+    sure of beyond ``least`` (for label 0 and 1) and that are not yet ``taken``.
+    """
     share = (y.sum() + 1) / (len(y) + 2)
     prior = float(np.log(share / (1 - share)))
     aside = np.arange(len(y)) % 4 == 3
     if any(len(set(part.tolist())) < 2 for part in (y[aside], y[~aside])):
         return CoTrained(None, prior)
     views = LogisticView(), LogisticView()
-    x, labels = [[view[~aside]] for view in labelled], [[y[~aside]], [y[~aside]]]
-    free = np.ones(len(pool[0]), dtype=bool)
+    # Nine to one, and as much beyond what the label's share says of any document.
+    least = [np.log(9) + max(0.0, -prior), np.log(9) + max(0.0, prior)]
+    rows, labels, taken = [[x[~aside]], [x[~aside]]], [[y[~aside]], [y[~aside]]], []
     for turn in range(rounds + 1):
-        for view, rows, known in zip(views, x, labels, strict=True):
-            view.fit(np.concatenate(rows), np.concatenate(known))
-            view.calibrate(labelled[views.index(view)][aside], y[aside])
-        if turn == rounds:
+        for number, view in enumerate(views):
+            view.fit(side(np.concatenate(rows[number]), number), np.concatenate(labels[number]))
+            view.calibrate(side(x[aside], number), y[aside])
+        if turn == rounds or surest is None:
             break
-        for teacher, learner in ((0, 1), (1, 0)):
-            left = np.flatnonzero(free)
-            evidence = views[teacher].evidence(pool[teacher][left])
-            for label, sure in ((1, evidence), (0, -evidence)):
-                best = np.argsort(-sure, kind="stable")[:SURE_ROWS]
-                # Nine to one, and as much beyond what the label's share says of any document.
-                best = best[sure[best] > np.log(9) + max(0.0, prior if label else -prior)]
-                x[learner].append(pool[learner][left[best]])
-                labels[learner].append(np.full(len(best), label))
-                free[left[best]] = False
+        found = surest(views, least, taken)
+        if not len(found):
+            break
+        taken += found["doc_id"].tolist()
+        for teacher in (0, 1):
+            mine = found[found["teacher"] == teacher]
+            if len(mine):
+                rows[1 - teacher].append(unpack_features(mine["features"].tolist()))
+                labels[1 - teacher].append(mine["label"].to_numpy(dtype=float))
     return CoTrained(views, prior)
 
 
 _COLUMNS = ["doc_id", "text", "source", "lang", "n_chars"]
 
 
-def _metadata(part: pa.RecordBatch) -> np.ndarray:
-    return metadata_features(part.select(["source", "lang", "n_chars"]).to_pandas())
+def features(part: pa.RecordBatch, telling: np.ndarray) -> np.ndarray:
+    """What both views see of each document: the content's columns, then those of its metadata."""
+    metadata = metadata_features(part.select(["source", "lang", "n_chars"]).to_pandas())
+    return np.column_stack([content_features(part.column("text"), telling), metadata]).astype(np.float16)
+
+
+def side(x: np.ndarray, view: int) -> np.ndarray:
+    """The columns of ``features`` that belong to the content (0) or the metadata (1)."""
+    return (x[:, :-METADATA] if view == 0 else x[:, -METADATA:]).astype(np.float32)
+
+
+def unpack_features(rows: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), dtype=np.float16).reshape(len(rows), -1)
 
 
 def _first_docs(docs: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
@@ -217,23 +235,61 @@ def _label_words(found: DataFrame) -> np.ndarray:
     return telling_words([x.view(np.uint64) for x in rows["words"]], rows["good"].to_numpy())
 
 
-def _features(found: DataFrame, telling: np.ndarray) -> pd.DataFrame:
-    """Both views of labelled or unlabelled documents, in order of doc_id."""
+def store_features(docs: DataFrame, labels: DataFrame, telling: np.ndarray) -> DataFrame:
+    """(doc_id, features, quality, toxic, listed) of every row, written to the shared folder.
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``listed`` tells whether the labels name the document at all.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch.column("text")):
                 part = batch.slice(low, high - low)
-                both = [list(content_features(part.column("text"), telling)), list(_metadata(part))]
-                arrays = [part.column("doc_id"), part.column("good"), *(pa.array(x, pa.list_(pa.float32())) for x in both)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "good", "content", "metadata"])
-
-    schema = "doc_id long, good int, content array<float>, metadata array<float>"
-    return found.mapInArrow(features, schema).toArrow().to_pandas().sort_values("doc_id", kind="stable")
-
-
-def _stack(column: pd.Series, width: int) -> np.ndarray:
-    return np.stack(column.to_list()) if len(column) else np.zeros((0, width), dtype=np.float32)
+                packed = pa.array([row.tobytes() for row in features(part, telling)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], names=["doc_id", "features"])
+
+    known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"), F.lit(True).alias("listed"))
+    path = os.path.join(job_folder(docs.sparkSession, "quality"), "features")
+    seen = docs.mapInArrow(run, "doc_id long, features binary").join(known, "doc_id", "left")
+    seen.write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def labelled_features(stored: DataFrame, label: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of at most ``LABELLED_ROWS`` documents, the first in a fixed random order of ids."""
+    chosen = stored.filter(F.col(label).isNotNull()).withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id")
+    rows = chosen.limit(LABELLED_ROWS).select("doc_id", "features", label).toArrow().to_pandas().sort_values("doc_id", kind="stable")
+    x = unpack_features(rows["features"].tolist()) if len(rows) else np.zeros((0, METADATA + 1), dtype=np.float16)
+    return x, rows[label].to_numpy(dtype=float)
+
+
+def surest_documents(stored: DataFrame) -> Callable:
+    """The search that ``co_train`` needs, over all stored documents without a label."""
+    pool = stored.filter("listed is null and doc_id is not null").select("doc_id", "features")
+
+    def search(views: tuple[LogisticView, LogisticView], least: list[float], taken: list[int]) -> pd.DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch.column("doc_id").to_numpy()
+                x, free = unpack_features(batch.column("features").to_pylist()), ~np.isin(ids, taken)
+                for teacher, view in enumerate(views):
+                    evidence = view.evidence(side(x, teacher))
+                    for label, sure in ((0, -evidence), (1, evidence)):
+                        rows = np.flatnonzero(free & (sure > least[label]))
+                        rows = rows[np.lexsort((ids[rows], -sure[rows]))[:SURE_ROWS]]
+                        names = ["teacher", "label", "doc_id", "sure"]
+                        columns = [np.full(len(rows), teacher), np.full(len(rows), label), ids[rows], sure[rows]]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+        found = pool.mapInArrow(run, "teacher long, label long, doc_id long, sure double")
+        order = Window.partitionBy("teacher", "label").orderBy(F.desc("sure"), "doc_id")
+        found = found.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SURE_ROWS)
+        # A document that both views are sure of teaches the metadata view, as the first teacher is the content.
+        found = found.groupBy("doc_id").agg(F.min(F.struct("teacher", "label")).alias("best")).select("doc_id", "best.*")
+        rows = pool.join(F.broadcast(found), "doc_id").dropDuplicates(["doc_id"])  # at most SURE_ROWS per view and class
+        return rows.toArrow().to_pandas().sort_values("doc_id", kind="stable")
+
+    return search
 
 
 def _known(labels: DataFrame, label: str) -> DataFrame:
@@ -242,48 +298,48 @@ def _known(labels: DataFrame, label: str) -> DataFrame:
     return labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(stricter(label).cast("int").alias("good"))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame) -> tuple[QualityModel, DataFrame]:
     """Learn from ``labels`` (doc_id, quality and toxic, each 0 or 1), joined to ``docs``.
 
-    Without the column toxic no document counts as toxic. Each label learns from at most ``LABELLED_ROWS`` labelled and ``POOL_ROWS``
-    unlabelled documents, chosen by a hash of their ids.
+    Returns the model and the stored features of all documents. Without the
+    column toxic no document counts as toxic. Each label learns from at most
+    ``LABELLED_ROWS`` labelled documents, chosen by a hash of their ids, and
+    from the surest of all others.
     """
+    docs = _typed(docs)
     if "toxic" not in labels.columns:
         labels = labels.withColumn("toxic", F.lit(None).cast("int"))
-    ids = docs.select("doc_id").filter("doc_id is not null")
-    unknown = ids.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
-    found = [_first_docs(docs, ids.distinct().join(_known(labels, x), "doc_id"), LABELLED_ROWS) for x in ("quality", "toxic")]
+    ids = docs.select("doc_id").filter("doc_id is not null").distinct()
+    found = [_first_docs(docs, ids.join(_known(labels, x), "doc_id"), LABELLED_ROWS) for x in ("quality", "toxic")]
     telling = np.unique(np.concatenate([_label_words(rows) for rows in found]))
-    width = 11 + HASHED_WORDS + len(telling)
+    stored = store_features(docs, labels, telling)
+    surest = surest_documents(stored)
+    return QualityModel(*(co_train(*labelled_features(stored, x), surest) for x in ("quality", "toxic")), telling), stored
 
-    def views(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return _stack(rows["content"], width), _stack(rows["metadata"], METADATA)
 
-    pool = views(_features(_first_docs(docs, unknown, POOL_ROWS), telling))
-    labelled = [_features(rows, telling) for rows in found]
-    return QualityModel(*(co_train(views(x), x["good"].to_numpy(dtype=float), pool) for x in labelled), telling)
+def judge(x: np.ndarray, model: QualityModel, keep_from: float = KEEP_FROM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probability of good quality, that of toxic content, and whether the document stays.
+
+    It stays if the first reaches ``keep_from`` and it is not more likely toxic than not.
+    """
+    score, toxic = (label.score(side(x, 0), side(x, 1)) for label in (model.quality, model.toxic))
+    return score, toxic, (score >= keep_from) & (toxic <= TOXIC_ABOVE)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """(doc_id, score, kept, toxic) for every row.
+def score_quality(stored: DataFrame, model: QualityModel) -> DataFrame:
+    """(doc_id, score, kept, toxic) for every row of the features that ``train`` stored.
 
-    ``score`` is the probability of good quality and ``toxic`` that of toxic
-    content. A document is kept if its score reaches ``keep_from`` and it is
-    not more likely toxic than not.
     Nulls in any column count as their own value; a null text has no words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in slices(batch.column("text")):
-                part = batch.slice(low, high - low)
-                views = content_features(part.column("text"), model.telling), _metadata(part)
-                score, toxic = model.quality.score(*views), model.toxic.score(*views)
-                kept = (score >= keep_from) & (toxic <= TOXIC_ABOVE)
-                arrays = [part.column("doc_id"), pa.array(score), pa.array(kept), pa.array(toxic)]
+            if len(batch):
+                score, toxic, kept = judge(unpack_features(batch.column("features").to_pylist()), model)
+                arrays = [batch.column("doc_id"), pa.array(score), pa.array(kept), pa.array(toxic)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "score", "kept", "toxic"])
 
-    return _typed(docs).mapInArrow(run, "doc_id long, score double, kept boolean, toxic double")
+    return stored.select("doc_id", "features").mapInArrow(run, "doc_id long, score double, kept boolean, toxic double")
 
 
 def _typed(docs: DataFrame) -> DataFrame:
@@ -292,13 +348,25 @@ def _typed(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the classifier rejects, all columns kept."""
-    rejected = score_quality(docs, train(_typed(docs), labels)).filter("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """``docs`` without the rows that the classifier rejects, all columns kept.
+
+    Whole rows pass through the tasks that judge them, so nothing is shuffled.
+    """
+    model, _ = train(docs, labels)
+    kinds = {"n_chars": pa.int64()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in slices(batch.column("text")):
+                part = batch.slice(low, high - low)
+                seen = [part.column(c).cast(kinds.get(c, pa.string())) for c in _COLUMNS[1:]]
+                yield part.filter(pa.array(judge(features(pa.RecordBatch.from_arrays(seen, names=_COLUMNS[1:]), model.telling), model)[2]))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones."""
     docs = read_corpus_table(spark, tables_dir, "documents", *_COLUMNS)
-    labels = read_corpus_table(spark, tables_dir, "labels", "doc_id", "quality", "toxic")
-    return score_quality(docs, train(_typed(docs), labels))
+    model, stored = train(docs, read_corpus_table(spark, tables_dir, "labels", "doc_id", "quality", "toxic"))
+    return score_quality(stored, model)

@@ -165,3 +165,14 @@ def test_kept_words_digest(spark, data_root):
     row = substrings.remove_repeated_passages(spark, f"{data_root}/sf0.001").filter("n_removed = 0 and n_words > 3").first()
     text = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").filter(F.col("doc_id") == row.doc_id).first().text
     assert row.kept_sha256 == hashlib.sha256(" ".join(re.findall(r"[^\x20\x09-\x0D]+", text)).encode()).hexdigest()
+
+
+def test_rows_that_repeat_ids_keep_every_text(spark):
+    rows = [(1, "x"), (1, "only here"), (2, "x"), (3, "y"), (3, "y"), (None, "x"), (None, "no id"), (None, "no id"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("digest", F.lit("clash"))
+    kept = exact_copies.drop_copies(docs)
+    assert kept.columns == docs.columns
+    expected = [("None", "no id"), ("1", "only here"), ("2", "x"), ("3", "y"), ("5", "")]
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted(expected)
+    near = near_copies.drop_near_copies(docs.filter("doc_id is not null")).distinct().collect()
+    assert sorted((r.doc_id, r.text) for r in near) == [(1, "only here"), (1, "x"), (3, "y"), (4, None)]

@@ -210,8 +210,8 @@ def test_quality_of_documents_not_learned_from(spark, data_root):
     docs = read_corpus_table(spark, f"{data_root}/sf0.1", "documents")
     labels = read_corpus_table(spark, f"{data_root}/sf0.1", "labels")
     aside = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
-    scored = quality.score_quality(docs, quality.train(quality._typed(docs), labels.filter(~aside)))
-    rows = scored.join(labels.filter(aside).withColumnRenamed("toxic", "toxic_label"), "doc_id").collect()
+    model, stored = quality.train(docs, labels.filter(~aside))
+    rows = quality.score_quality(stored, model).join(labels.filter(aside).withColumnRenamed("toxic", "toxic_label"), "doc_id").collect()
     good, bad = [r.kept for r in rows if r.quality == 1 and not r.toxic_label], [r.kept for r in rows if r.quality == 0]
     toxic = [r.kept for r in rows if r.toxic_label]
     assert np.mean(good) > 0.97
@@ -224,8 +224,35 @@ def test_quality_of_odd_rows(corpus, no_documents, spark):
     labels = spark.createDataFrame([(d, d % 2) for d in texts] + [(None, 1), (5, None)], "doc_id long, quality int")
     out = quality.drop_low_quality(docs.withColumn("score", F.lit(1)), labels)
     assert out.columns == [*docs.columns, "score"]
-    assert quality.score_quality(docs, quality.train(docs, labels.limit(0))).count() == len(texts)
-    assert quality.score_quality(no_documents, quality.train(no_documents, labels)).count() == 0
+    kept = sorted(r.doc_id for r in out.collect())
+    model, stored = quality.train(docs, labels)
+    rows = quality.score_quality(stored, model).collect()
+    assert kept == sorted(r.doc_id for r in rows if r.kept) and len(rows) == len(texts)
+    for some, known in ((docs, labels.limit(0)), (no_documents, labels)):
+        model, stored = quality.train(some, known)
+        assert quality.score_quality(stored, model).count() == some.count()
+
+
+def test_surest_documents_come_from_all_unlabelled_ones(corpus, spark, monkeypatch):
+    monkeypatch.setattr(quality, "SURE_ROWS", 5)
+    docs, texts = corpus
+    labels = spark.createDataFrame([(d, d % 2) for d in list(texts)[:30]], "doc_id long, quality int").withColumn("toxic", F.lit(0))
+    stored = quality.store_features(quality._typed(docs), labels, np.zeros(0, dtype=np.uint64))
+    rows = stored.toPandas()
+    x, rng = quality.unpack_features(rows["features"].tolist()), np.random.default_rng(0)
+    views = quality.LogisticView(), quality.LogisticView()
+    for number, view in enumerate(views):
+        view.fit(quality.side(x, number), rng.integers(0, 2, len(x)).astype(float))
+    taken = rows["doc_id"][rows["listed"].isna()].tolist()[:7]
+    free = rows["listed"].isna() & ~rows["doc_id"].isin(taken)
+    expected = {}
+    for teacher in (1, 0):
+        evidence = views[teacher].evidence(quality.side(x, teacher))
+        for label, sure in ((1, evidence), (0, -evidence)):
+            best = sorted((-s, d) for s, d in zip(sure[free], rows["doc_id"][free]) if s > -1)[:5]
+            expected |= {d: teacher for _, d in best}
+    found = quality.surest_documents(stored)(views, [-1, -1], taken)
+    assert dict(zip(found["doc_id"], found["teacher"])) == expected
 
 
 def test_empty_tables(no_documents, tokenizer_dir):
