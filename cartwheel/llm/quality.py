@@ -31,6 +31,7 @@ from cartwheel.session import job_folder
 LABELLED_ROWS = 6000  # labelled documents to learn from, at most
 ROUNDS = 4
 SURE_ROWS = 200  # per view, class and round
+PART_ROWS = 512
 KEEP_FROM = 0.5
 TOXIC_ABOVE = 0.5
 
@@ -263,15 +264,23 @@ def labelled_features(stored: DataFrame, label: str) -> tuple[np.ndarray, np.nda
     return x, rows[label].to_numpy(dtype=float)
 
 
+def feature_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Ids and features of stored rows, few at a time, since the views widen each number."""
+    for batch in batches:
+        for low in range(0, len(batch), PART_ROWS):
+            part = batch.slice(low, PART_ROWS)
+            yield part.column("doc_id"), unpack_features(part.column("features").to_pylist())
+
+
 def surest_documents(stored: DataFrame) -> Callable:
     """The search that ``co_train`` needs, over all stored documents without a label."""
     pool = stored.filter("listed is null and doc_id is not null").select("doc_id", "features")
 
     def search(views: tuple[LogisticView, LogisticView], least: list[float], taken: list[int]) -> pd.DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = batch.column("doc_id").to_numpy()
-                x, free = unpack_features(batch.column("features").to_pylist()), ~np.isin(ids, taken)
+            for ids, x in feature_parts(batches):
+                ids = ids.to_numpy()
+                free = ~np.isin(ids, taken)
                 for teacher, view in enumerate(views):
                     evidence = view.evidence(side(x, teacher))
                     for label, sure in ((0, -evidence), (1, evidence)):
@@ -333,11 +342,10 @@ def score_quality(stored: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                score, toxic, kept = judge(unpack_features(batch.column("features").to_pylist()), model)
-                arrays = [batch.column("doc_id"), pa.array(score), pa.array(kept), pa.array(toxic)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "score", "kept", "toxic"])
+        for ids, x in feature_parts(batches):
+            score, toxic, kept = judge(x, model)
+            arrays = [ids, pa.array(score), pa.array(kept), pa.array(toxic)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "score", "kept", "toxic"])
 
     return stored.select("doc_id", "features").mapInArrow(run, "doc_id long, score double, kept boolean, toxic double")
 

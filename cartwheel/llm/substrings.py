@@ -153,7 +153,7 @@ def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield settle(rest)
 
 
-def _bucket_slices(batch: pa.RecordBatch, rows: int = 4000) -> Iterator[tuple[int, int]]:
+def _bucket_slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``rows`` that end where a bucket does."""
     keys = batch.column("minimiser").to_numpy()
     low = 0
