@@ -121,22 +121,25 @@ def seed_baskets(tx: DataFrame, seeds: DataFrame) -> DataFrame:
 def seed_basket_features(tx: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per (seed, basket holding it): basket spend, lines, weekday, top other product.
 
-    The seed baskets are joined back to all their lines and aggregated once
-    for every seed, so the cost is one pass however many seeds there are.
+    One aggregate per basket serves all its seeds: it carries the set of seeds
+    in the basket (at most ``n_seeds``) and the highest product that is none,
+    which together tell each seed's highest other product. The lines are
+    shuffled by basket once, already reduced within each task.
     """
-    sb = seed_baskets(tx, seeds)
     lines = tx.select("basket_num", "product_num", "spend", "purchase")
-    joined = sb.join(lines, "basket_num")
-    agg = joined.groupBy("seed_prod", "basket_num").agg(
-        F.max(F.when(F.col("product_num") != F.col("seed_prod"), F.col("product_num"))).alias("target_prod"),
+    marked = lines.join(F.broadcast(seeds), F.col("product_num") == F.col("seed_prod"), "left")
+    baskets = marked.groupBy("basket_num").agg(
+        F.collect_set("seed_prod").alias("seeds"),
+        F.max(F.when(F.col("seed_prod").isNull(), F.col("product_num"))).alias("other"),
         F.sum("spend").alias("basket_spend"),
         F.count(F.lit(1)).alias("basket_items"),
         F.min("purchase").alias("first_purchase"),
     )
-    return agg.select(
+    per_seed = baskets.withColumn("seed_prod", F.explode("seeds"))
+    return per_seed.select(
         "seed_prod",
         "basket_num",
-        "target_prod",
+        F.greatest("other", F.array_max(F.array_remove("seeds", F.col("seed_prod")))).alias("target_prod"),
         spend_as_double(F.col("basket_spend")).alias("basket_spend"),
         "basket_items",
         weekday_name(F.col("first_purchase")).alias("dow"),

@@ -47,15 +47,15 @@ def reload_table(uploads: Uploads, table: str, current: DataFrame, folder: str)
 
 
 def append_transactions(base: DataFrame, staging: DataFrame, appended_dir: str) -> DataFrame:
-    """Append staged upload rows to the stored table, partitioned by upload.
+    """Append staged upload rows to the stored table, one folder for each append.
 
     Uploads already in the table are skipped, so each lands once and the
     files readers see are never rewritten. The result is the base table plus
     every appended row, columns by name.
     """
     cols = [f.name for f in schemas.TRANSACTIONS.fields]
-    store.append_new_partitions(staging.select("upload_id", *cols), appended_dir, "upload_id")
-    appended = store.read_partitioned(base.sparkSession, appended_dir)
+    store.append_new(staging.select("upload_id", *cols), appended_dir, "upload_id")
+    appended = store.read_appended(base.sparkSession, appended_dir)
     if appended is None:
         return base.select(*cols)
     return base.select(*cols).unionByName(appended.select(*cols))

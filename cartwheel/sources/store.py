@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,24 @@ def version_path(table_dir: str, version: int) -> str:
     return os.path.join(table_dir, f"{VERSION_PREFIX}{version:012d}")
 
 
+def claim_version(spark: SparkSession, table_dir: str) -> int:
+    """A version number that no other writer has or gets.
+
+    A small file claims it. Creating a file that must not exist yet is atomic on
+    HDFS and local disks, so of two writers one takes the next number.
+    """
+    version = max(_all_versions(spark, table_dir), default=-1) + 1
+    while True:
+        fs, claim, _ = _fs(spark, os.path.join(table_dir, "_claims", str(version)))
+        try:
+            if fs.createNewFile(claim):
+                return version
+        except Py4JJavaError:  # another writer created it since the look that createNewFile takes first
+            if not fs.exists(claim):
+                raise
+        version += 1
+
+
 def replace_table(df: DataFrame, table_dir: str, version: int | None = None) -> int:
     """Write ``df`` as the new current version of ``table_dir``; return its row count.
 
@@ -65,8 +84,7 @@ def replace_table(df: DataFrame, table_dir: str, version: int | None = None) ->
     """
     spark = df.sparkSession
     if version is None:
-        existing = _all_versions(spark, table_dir)
-        version = (existing[-1] + 1) if existing else 0
+        version = claim_version(spark, table_dir)
         mode = "errorifexists"
     else:
         mode = "overwrite"
@@ -121,14 +139,14 @@ def publish_scores(df: DataFrame, table_dir: str, key: list[str]) -> int:
     return replace_table(scores, table_dir)
 
 
-def append_partitions(df: DataFrame, table_dir: str, partition_col: str) -> None:
-    """Add ``df`` to a table partitioned by ``partition_col``, replacing only
+def append_partitions(df: DataFrame, table_dir: str, *partition_cols: str) -> None:
+    """Add ``df`` to a table partitioned by ``partition_cols``, replacing only
     the partitions present in ``df``.
 
     Appending the same batch (an upload, say) again rewrites its partition
     instead of duplicating it, so every batch lands at most once.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(
         table_dir
     )
 
@@ -146,38 +164,23 @@ def read_partitioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(table_dir) if has_data else None
 
 
-def partition_values(spark: SparkSession, table_dir: str, partition_col: str) -> list[str]:
-    """Values of ``partition_col`` that have a folder in ``table_dir``."""
-    fs, hpath, _ = _fs(spark, table_dir)
-    if not fs.exists(hpath):
-        return []
-    prefix = f"{partition_col}="
-    return [
-        s.getPath().getName()[len(prefix):]
-        for s in fs.listStatus(hpath)
-        if s.isDirectory() and s.getPath().getName().startswith(prefix)
-    ]
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """All complete appends of a table kept by ``append_new``, or None if there is none."""
+    paths = [version_path(table_dir, v) for v in committed_versions(spark, table_dir)]
+    return spark.read.parquet(*paths) if paths else None
 
 
-def append_new_partitions(df: DataFrame, table_dir: str, partition_col: str) -> int:
-    """Append the partitions of ``df`` that ``table_dir`` does not hold yet.
+def append_new(df: DataFrame, table_dir: str, key: str) -> int:
+    """Append the rows of ``df`` whose ``key`` (an upload, say) the table does not hold yet.
 
-    Existing files are never rewritten, so readers of the table are never
-    disturbed, and a batch (an upload, say) that was appended before is
-    skipped: each lands at most once. Spark's commit protocol moves a job's
-    files into place only when the job succeeds. Returns the number of new
-    partition values written.
+    Each append is a version folder of its own that counts once Spark has marked
+    it as complete. An append that died halfway is ignored and its rows come
+    with the next one, so every key lands whole and once. Files are never
+    rewritten. Returns the number of new keys.
     """
-    spark = df.sparkSession
-    present = partition_values(spark, table_dir, partition_col)
-    field = df.schema[partition_col]
-    fresh = df
-    if present:
-        done = spark.createDataFrame([(v,) for v in present], f"{partition_col} string").select(
-            F.col(partition_col).cast(field.dataType).alias(partition_col)
-        )
-        fresh = df.join(done, partition_col, "left_anti")
-    keys = fresh.select(partition_col).distinct().count()
+    stored = read_appended(df.sparkSession, table_dir)
+    fresh = df if stored is None else df.join(stored.select(key).distinct(), key, "left_anti")
+    keys = fresh.select(key).distinct().count()
     if keys:
-        fresh.write.mode("append").partitionBy(partition_col).parquet(table_dir)
+        replace_table(fresh, table_dir)
     return keys

@@ -1,7 +1,7 @@
 """Continuous ingestion of uploads as their lines arrive.
 
-Each micro-batch appends its raw lines to a line store (partitioned by batch
-id), then re-validates every upload it touched over all of that upload's
+Each micro-batch appends its raw lines to a line store, which is split by a hash
+of the upload and by batch id, then reads the parts that it touched, re-validates every upload it touched over all of that upload's
 lines so far, and records for that batch the validation result and, for an
 accepted transactions upload, its typed rows. The current state of an
 upload is what its latest touching batch recorded, so an upload whose
@@ -22,6 +22,8 @@ from cartwheel import schemas
 from cartwheel.sources import store
 from cartwheel.sources.uploads import Uploads
 
+PARTS = 64  # of the line store; a batch reads those that hold its uploads
+
 TX_COLS = [f.name for f in schemas.TRANSACTIONS.fields]
 
 
@@ -33,17 +35,21 @@ class UploadIngestSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store.append_partitions(batch.withColumn("batch", F.lit(batch_id)), self.lines_dir, "batch")
-        lines = spark.read.parquet(self.lines_dir).filter(F.col("batch") <= F.lit(batch_id))
+        placed = batch.withColumns({"part": F.pmod(F.xxhash64("upload_id"), F.lit(PARTS)), "batch": F.lit(batch_id)})
+        store.append_partitions(placed, self.lines_dir, "part", "batch")
+        parts = [os.path.join(self.lines_dir, f"part={r.part}") for r in placed.select("part").distinct().collect()]
+        if not parts:
+            return
+        lines = spark.read.option("basePath", self.lines_dir).parquet(*parts).filter(F.col("batch") <= F.lit(batch_id))
         touched = batch.select("upload_id").distinct()
-        uploads = Uploads(lines.join(touched, "upload_id", "left_semi").drop("batch"))
-        validation = uploads.validation.withColumn("batch", F.lit(batch_id)).persist()
+        uploads = Uploads(lines.join(touched, "upload_id", "left_semi").drop("part", "batch"))
+        uploads.validation = uploads.validation.persist()
         try:
-            store.append_partitions(validation, self.validation_dir, "batch")
+            store.append_partitions(uploads.validation.withColumn("batch", F.lit(batch_id)), self.validation_dir, "batch")
             rows = uploads.accepted_rows("transactions").select("upload_id", "line_no", *TX_COLS)
             store.append_partitions(rows.withColumn("batch", F.lit(batch_id)), self.rows_dir, "batch")
         finally:
-            validation.unpersist()
+            uploads.validation.unpersist()
 
 
 def start_upload_ingest(upload_lines: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:

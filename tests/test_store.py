@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,13 +57,32 @@ def test_append_partitions_lands_each_batch_once(spark, scratch):
     assert sorted(r.v for r in store.read_partitioned(spark, table).collect()) == [1, 2, 3]
 
 
-def test_append_new_partitions_never_rewrites(spark, scratch):
+def test_append_new_never_rewrites(spark, scratch):
     table = os.path.join(scratch, "log")
     batch = spark.createDataFrame([(7, 1), (7, 2)], "upload_id bigint, v int")
-    assert store.append_new_partitions(batch, table, "upload_id") == 1
-    reader = store.read_partitioned(spark, table)
-    assert store.append_new_partitions(batch.unionByName(spark.createDataFrame([(8, 3)], "upload_id bigint, v int")),
-                                       table, "upload_id") == 1
+    assert store.append_new(batch, table, "upload_id") == 1
+    reader = store.read_appended(spark, table)
+    more = batch.unionByName(spark.createDataFrame([(8, 3)], "upload_id bigint, v int"))
+    assert store.append_new(more, table, "upload_id") == 1
     # a reader opened before the second append still reads its files
     assert sorted(r.v for r in reader.collect()) == [1, 2]
-    assert sorted(r.v for r in store.read_partitioned(spark, table).collect()) == [1, 2, 3]
+    assert sorted(r.v for r in store.read_appended(spark, table).collect()) == [1, 2, 3]
+
+
+def test_half_finished_append_loses_and_repeats_nothing(spark, scratch):
+    table = os.path.join(scratch, "log")
+    batch = spark.createDataFrame([(7, 1), (7, 2), (8, 3)], "upload_id bigint, v int")
+    # some files of an append that died before its commit marker was written
+    half = store.version_path(table, store.claim_version(spark, table))
+    batch.filter("v = 1").write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))
+    assert store.append_new(batch, table, "upload_id") == 2
+    assert store.append_new(batch, table, "upload_id") == 0
+    assert sorted(r.v for r in store.read_appended(spark, table).collect()) == [1, 2, 3]
+
+
+def test_writers_at_the_same_time_get_different_versions(spark, scratch):
+    table = os.path.join(scratch, "scores")
+    with ThreadPoolExecutor(8) as pool:
+        versions = list(pool.map(lambda _: store.claim_version(spark, table), range(24)))
+    assert sorted(versions) == list(range(24))

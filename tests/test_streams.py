@@ -108,3 +108,18 @@ def test_household_stream_compaction_and_replay(spark, scratch, tx):
     got = sorted(tuple(r) for r in aggregates.latest_rows(spark, os.path.join(state, "snapshots"),
                                                            os.path.join(state, "updates"), ["hshd_num"]).collect())
     assert got == [(10, 7.0, 3), (20, 2.0, 1), (30, 1.0, 1)]
+
+
+def test_upload_stream_reads_only_touched_parts(spark, scratch):
+    state = os.path.join(scratch, "state")
+    sink = uploads.UploadIngestSink(state)
+    sink(spark.createDataFrame(GOOD_TX, schemas.UPLOAD_LINES), 0)
+    (part,) = [p for p in os.listdir(sink.lines_dir) if p.startswith("part=")]
+    # the first upload's part becomes unreadable; a batch of another upload must not notice
+    for folder, _, files in os.walk(os.path.join(sink.lines_dir, part)):
+        for name in files:
+            if name.endswith(".parquet"):
+                with open(os.path.join(folder, name), "w") as spoiled:
+                    spoiled.write("not a table")
+    sink(spark.createDataFrame(REORDERED_TX, schemas.UPLOAD_LINES), 1)
+    assert {r.upload_id for r in uploads.read_upload_validation(spark, state).collect()} == {1, 2}
