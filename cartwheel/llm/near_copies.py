@@ -3,8 +3,10 @@
 A document is the multiset of its runs of five words. BagMinHash gives it a
 signature whose places agree between two documents as often as their
 multisets overlap (weighted Jaccard). Documents that agree on a band of places
-share a bucket. All documents of a bucket are compared with each other by exact
-multiset overlap, and linked documents form one class.
+share a bucket. Its documents are compared by exact multiset overlap, and linked
+documents form one class. A large bucket is dealt into blocks that have a few
+documents in common; only documents that this leaves outside the bucket's
+largest class are then compared with all others.
 """
 
 from __future__ import annotations
@@ -21,13 +23,14 @@ from cartwheel.llm.components import components
 from cartwheel.llm.exact_copies import without_rows
 from cartwheel.llm.tables import read_corpus_table
 from cartwheel.llm.words import find_words, mix, shingle_hashes, slices
-from cartwheel.session import reliable_checkpoint
+from cartwheel.session import job_folder, reliable_checkpoint
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_PLACES = 5
-BLOCK_TEXTS = 1024  # a larger bucket is compared block by block
+BLOCK_TEXTS = 512  # a larger bucket is compared block by block
+SHARED_TEXTS = 8  # of a larger bucket, in all its blocks
 BLOCK_BYTES = 4 << 20
 CELLS = 1 << 22  # of a matrix of texts and what they have, filled at a time
 
@@ -118,7 +121,11 @@ def shared_counts(n: int, owner: np.ndarray, item: np.ndarray) -> np.ndarray:
 
 def multiset_overlaps(texts: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of each two texts; 1 if neither has any."""
-    text, shingle, count = count_shingles(*shingle_hashes(find_words(texts), SHINGLE_WORDS))
+    counted = []
+    for low, high in slices(texts):
+        part, *rest = count_shingles(*shingle_hashes(find_words(texts.slice(low, high - low)), SHINGLE_WORDS))
+        counted.append((part + low, *rest))
+    text, shingle, count = map(np.concatenate, zip(*counted, strict=True))
     # The first, second and further occurrences of a shingle are items of their own, which makes the multiset a set.
     turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     item = mix(np.repeat(shingle, count) + turn.astype(np.uint64) * _STEP)
@@ -143,8 +150,8 @@ def smallest_connected(linked: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def buckets_to_compare(signed: DataFrame) -> DataFrame:
-    """(doc_id, digest, buckets): where each text meets others, as an ordered array of (key, blocks).
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """(doc_id, digest, key, blocks): the buckets in which each text meets others.
 
     ``signed`` has doc_id, digest, keys and size, the bytes of the text. Of
     buckets with the same texts one is enough. ``blocks`` tells into how many
@@ -155,55 +162,85 @@ def buckets_to_compare(signed: DataFrame) -> DataFrame:
     buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("bytes"), *held)
     buckets = buckets.filter("texts > 1").groupBy("texts", "bytes", "held_0", "held_1").agg(F.min("key").alias("key"))
     blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")
-    met = members.join(buckets.select("key", blocks), "key")
-    return met.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_list(F.struct("key", "blocks"))).alias("buckets"))
+    return members.drop("size").join(buckets.select("key", blocks), "key")
 
 
-def bucket_links(texts: DataFrame, similarity: float) -> DataFrame:
-    """(a, b, links): documents with links in a bucket, and the smallest one that these connect them to.
+def deal_blocks(members: DataFrame) -> DataFrame:
+    """(doc_id, digest, key, low, high, block): each text in its own block of a bucket, and a few texts in all.
 
-    ``texts`` has doc_id, text and buckets. Every two blocks of a bucket meet
-    in a group of their own, so all its documents are compared. ``links``
-    counts a link only in the first bucket that its two documents share.
+    The texts in all blocks tie together what resembles them. They are chosen
+    by hash, about ``SHARED_TEXTS`` a bucket, so the rows grow with the texts.
+    """
+    chance = F.expr(f"{SHARED_TEXTS} / (blocks * {BLOCK_TEXTS})")
+    in_all = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1 << 20)) < chance * (1 << 20)
+    own = F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")
+    dealt = F.when(in_all, F.expr("sequence(0, blocks - 1)")).otherwise(F.array(own))
+    low = members.select("doc_id", "digest", "key", F.explode(dealt).alias("low"))
+    return low.select("*", F.col("low").alias("high"), F.col("low").alias("block"))
+
+
+def deal_mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(doc_id, digest, key, low, high, block): what is still to compare in buckets dealt into blocks.
+
+    A bucket of one class is settled. In any other, the texts outside its
+    largest class meet each other and that class, whose own texts need not
+    meet again: blocks ``low`` and ``high`` form a group for each two blocks
+    of which one at least lies outside the largest class.
+    """
+    roots = classes.withColumnRenamed("node", "doc_id")
+    held = members.filter("blocks > 1").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    sizes = held.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("texts"))
+    mixed = mixed.filter("main.n < texts")
+    met = held.join(mixed, "key").withColumns(
+        {
+            "inside": F.expr("root = main.root"),
+            "rest_blocks": F.expr("cast(ceil(blocks * (texts - main.n) / texts) as int)"),
+            "main_blocks": F.expr("cast(ceil(blocks * main.n / texts) as int)"),
+        }
+    )
+    block = F.expr(
+        "cast(if(inside, rest_blocks + pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), rest_blocks)) as int)"
+    )
+    others = F.expr("sequence(0, if(inside, rest_blocks, rest_blocks + main_blocks) - 1)")
+    met = met.select("doc_id", "digest", "key", block.alias("block"), F.explode(others).alias("other"))
+    return met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
+def group_links(texts: DataFrame, dealt: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): texts with links in a group, and the smallest doc_id that these connect them to.
+
+    ``texts`` has doc_id, digest and text, ``dealt`` tells their groups. All
+    texts of one block are compared; where two blocks meet, only texts of
+    different blocks are.
     """
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by("doc_id")
         doc, block = (group[name].to_numpy() for name in ("doc_id", "block"))
         linked = multiset_overlaps(group["text"].combine_chunks()) >= similarity
-        np.fill_diagonal(linked, False)
         if group["low"][0] != group["high"][0]:
             linked &= block[:, None] != block
         root = smallest_connected(linked)
-        earlier = group["earlier"].combine_chunks()
-        owner = np.repeat(np.arange(len(doc)), np.diff(earlier.offsets.to_numpy()))
-        counted = linked & (shared_counts(len(doc), owner, earlier.flatten().to_numpy()) == 0)
-        some = linked.any(axis=1)
-        return pa.table({"a": doc[some], "b": doc[root[some]], "links": counted.sum(axis=1)[some]})
-
-    met = texts.select("doc_id", "text", "buckets", F.explode("buckets").alias("bucket"))
-    met = met.select(
-        "doc_id",
-        "text",
-        "bucket.key",
-        F.expr("transform(filter(buckets, x -> x.key < bucket.key), x -> x.key)").alias("earlier"),
-        F.expr("cast(pmod(xxhash64(doc_id), bucket.blocks) as int)").alias("block"),
-        F.explode(F.expr("sequence(0, bucket.blocks - 1)")).alias("other"),
-    )
-    met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
-    return met.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long, links long")
+        some = root != np.arange(len(root))
+        return pa.table({"a": doc[some], "b": doc[root[some]]})
+
+    places = dealt.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("key", "low", "high", "block")).alias("places"))
+    placed = texts.join(places, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+    met = placed.select("doc_id", "text", F.explode("places").alias("place")).select("doc_id", "text", "place.*")
+    return met.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id, links, digest) for every document.
+    """(doc_id, class_id, digest) for every document.
 
     Two documents are linked if their multisets of five-word runs overlap by
     ``similarity`` or more; a class is what links connect, named by its
-    smallest doc_id; ``links`` counts the document's confirmed links to other
-    texts. Equal texts share a class. A text of fewer than five words is one
-    run; texts without words are in one class only if they are equal, null
-    counting as empty. Rows that repeat a doc_id and its text are one document;
-    rows without a doc_id are left out. ``digest`` is the SHA-256 of the text.
+    smallest doc_id. Equal texts share a class. A text of fewer than five
+    words is one run; texts without words are in one class only if they are
+    equal, null counting as empty. Rows that repeat a doc_id and its text are
+    one document; rows without a doc_id are left out. ``digest`` is the
+    SHA-256 of the text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.filter("doc_id is not null")
@@ -223,14 +260,17 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     firsts = signed.groupBy("digest").agg(
         F.min_by(F.struct("size", "keys"), "doc_id").alias("signed"), F.min("doc_id").alias("doc_id")
     )
-    met = buckets_to_compare(firsts.select("doc_id", "digest", "signed.*"))
-    compared = digested.join(met, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    links = reliable_checkpoint(bucket_links(compared, similarity))
-    classes = components(links).withColumnRenamed("node", "doc_id")
-    linked = links.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
-    named = firsts.select("doc_id", "digest").join(classes, "doc_id", "left").join(linked, "doc_id", "left")
-    named = named.select("digest", F.coalesce("root", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    return signed.select("doc_id", "digest").distinct().join(named, "digest").select("doc_id", "class_id", "links", "digest")
+    path = job_folder(docs.sparkSession, "near-copies")
+    bucket_members(firsts.select("doc_id", "digest", "signed.*")).write.parquet(path)
+    members = docs.sparkSession.read.parquet(path)
+    links = reliable_checkpoint(group_links(digested, deal_blocks(members), similarity))
+    classes = components(links)
+    mixed = reliable_checkpoint(deal_mixed(members, classes))
+    if not mixed.isEmpty():
+        classes = components(links.union(group_links(digested, mixed, similarity)))
+    named = firsts.select("digest", "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    named = named.select("digest", F.coalesce("root", "doc_id").alias("class_id"))
+    return signed.select("doc_id", "digest").distinct().join(named, "digest").select("doc_id", "class_id", "digest")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:

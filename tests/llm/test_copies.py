@@ -73,12 +73,12 @@ def test_a_chain_of_near_copies_is_one_class(spark):
     texts = [" ".join(words[i * 20 : i * 20 + 200]) for i in range(11)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = near_copies.near_copies(docs).collect()
-    assert {(r.doc_id, r.class_id, r.links) for r in got} == {(i, 0, 1 if i in (0, 10) else 2) for i in range(11)}
+    assert {(r.doc_id, r.class_id) for r in got} == {(i, 0) for i in range(11)}
 
 
 @pytest.mark.parametrize("block", [1024, 150])
 def test_a_pair_is_found_among_many_texts_that_nearly_resemble_it(spark, monkeypatch, block):
-    """Made-up pages of one template: only every hundredth has a near copy, and all links are counted."""
+    """Made-up pages of one template: only every hundredth has a near copy."""
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
     rng = random.Random(8)
     template = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(200)]
@@ -87,16 +87,24 @@ def test_a_pair_is_found_among_many_texts_that_nearly_resemble_it(spark, monkeyp
     for a, b in pairs.items():
         texts[b] = texts[a] + " more"
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {(r.doc_id, r.class_id, r.links) for r in near_copies.near_copies(docs).collect()}
+    got = {(r.doc_id, r.class_id) for r in near_copies.near_copies(docs).collect()}
     first = {b: a for a, b in pairs.items()}
-    assert got == {(i, first.get(i, i), int(i in pairs or i in first)) for i in range(600)}
-
-
-def test_every_link_of_a_class_is_counted(spark):
-    rng = random.Random(9)
-    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
-    docs = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(60)], "doc_id long, text string")
-    assert {(r.class_id, r.links) for r in near_copies.near_copies(docs).collect()} == {(0, 59)}
+    assert got == {(i, first.get(i, i)) for i in range(600)}
+
+
+def test_large_bucket_ships_each_text_about_once(spark, monkeypatch):
+    """Made-up copies of one page, and a few others: only the others meet the page's class again."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 50)
+    members = spark.range(2000).selectExpr("id as doc_id", "string(id) as digest", "7L as key", "40 as blocks")
+    assert near_copies.deal_blocks(members).count() < 2000 + 40 * 4 * near_copies.SHARED_TEXTS
+    one_class = spark.range(2000).selectExpr("id as node", "0L as root")
+    assert near_copies.deal_mixed(members, one_class).isEmpty()
+    two = one_class.filter("node < 1990")
+    dealt = near_copies.deal_mixed(members, two)
+    assert dealt.filter("doc_id < 1990").count() == 1990
+    groups = dealt.groupBy("low", "high").agg(F.collect_set("doc_id").alias("docs")).collect()
+    met = {(a, b) for g in groups for a in g.docs if a >= 1990 for b in g.docs}
+    assert met == {(a, b) for a in range(1990, 2000) for b in range(2000)}
 
 
 def test_near_copies_are_what_links_connect(corpus):
