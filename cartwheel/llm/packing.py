@@ -1,13 +1,14 @@
 """Packing documents into fixed-length training sequences with a controlled mixture.
 
 Every source is a queue of token ids. Rounds of deficit round-robin serve the
-queues: a round credits each source with its share of one window, a source is
-served once its credit covers a run of ``run`` tokens, and what is left is
-carried to the next round. The served runs form one stream that is cut every
-``window`` tokens, so only the very last sequence of the corpus needs padding.
-
-After ``r`` rounds a source has been served ``run * floor((r * credit + phase)
-/ run)`` tokens, or all it has. Because that is a formula and not a running
+queues: a round credits each source with its share of one window, serves the
+whole tokens of that credit and carries the rest to the next round. A source
+whose share is below ``run`` tokens saves its credit until it covers ``run``.
+What is served forms one stream that is cut every ``window`` tokens, so only
+the very last sequence of the corpus needs padding.
+
+After ``r`` rounds a source has been served ``unit * floor((r * credit + phase)
+/ unit)`` tokens, or all it has; ``unit`` is 1 or ``run``. Because that is a formula and not a running
 state, every task places its own documents in the stream by itself: deficits
 carry over between windows and partitions without anything passing from one
 task to the next.
@@ -31,7 +32,7 @@ from cartwheel.llm.words import slices
 from cartwheel.session import job_folder
 
 WINDOW = 2048
-RUN = 256
+RUN = 32  # tokens that a source with a smaller share of a window is served at once
 END_OF_DOCUMENT = 1
 _SCALE = 1 << 16  # credits are whole 65,536ths of a token
 
@@ -53,6 +54,17 @@ def load_encoder(tokenizer_dir: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoder, text: str, tokenizer_dir: str) -> list[int]:
+    """Token ids of a text. The fast encoder gives up on very long runs of white space; the slower one takes them."""
+    try:
+        return encoder.encode(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        whole = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+        return whole.encode(text, add_special_tokens=False).ids
+
+
 def tokenize(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Token ids of each text with the end mark, and the document's place in its source within the task.
 
@@ -69,7 +81,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             for low, high in slices(texts):
                 ids, before = [], []
                 for text, source in zip(texts.slice(low, high - low).to_pylist(), sources[low:high], strict=True):
-                    tokens = encoder.encode(text or "", allowed_special="all")
+                    tokens = encode(encoder, text or "", tokenizer_dir)
                     tokens.append(END_OF_DOCUMENT)
                     before.append(served.get(source, 0))
                     served[source] = before[-1] + len(tokens)
@@ -99,22 +111,33 @@ class Schedule:
         self.total = np.array([totals[s] for s in self.sources], dtype=np.int64)
         share = np.array([(weights or totals).get(s, 0) for s in self.sources], dtype=float)
         self.credit = np.maximum(1, np.round(share / max(share.sum(), 1e-300) * window * _SCALE)).astype(np.int64)
-        # Sources of equal share would all reach a full run in the same round; phases spread them.
-        self.phase = (np.arange(len(self.sources)) * run * _SCALE) // max(1, len(self.sources))
-        self.window, self.run = window, run
+        self.unit = np.where(self.credit < run * _SCALE, run, 1)
+        # Sources of equal share would all reach a full unit in the same round; phases spread them.
+        self.phase = (np.arange(len(self.sources)) * self.unit * _SCALE) // max(1, len(self.sources))
+        self.last = (self.total + self.unit) * _SCALE // self.credit + 1  # by this round all is served
+        self.window = window
 
     def served(self, rounds: np.ndarray) -> np.ndarray:
         """Tokens each source (columns) has been served after ``rounds`` (rows)."""
-        runs = (rounds[:, None] * self.credit + self.phase) // (self.run * _SCALE)
-        return np.minimum(self.total, runs * self.run)
+        due = np.minimum(rounds[:, None], self.last) * self.credit + self.phase
+        return np.minimum(self.total, due // (self.unit * _SCALE) * self.unit)
+
+    def rounds(self, source: int, tokens: np.ndarray) -> np.ndarray:
+        """The round that serves each of a source's tokens."""
+        unit = self.unit[source]
+        return -((self.phase[source] - (tokens // unit + 1) * unit * _SCALE) // self.credit[source])  # rounded up
 
     def place(self, source: int, start: int, end: int) -> list[tuple[int, int, int]]:
         """(place in the queue, place in the stream, length) of each piece of a source's tokens ``start`` to ``end``."""
-        runs = np.arange(start // self.run, (end - 1) // self.run + 1)
-        at = np.maximum(start, runs * self.run)
-        until = np.minimum(end, (runs + 1) * self.run)
-        rounds = -((self.phase[source] - (runs + 1) * self.run * _SCALE) // self.credit[source])  # rounded up
-        before = self.served(rounds)[:, :source].sum(axis=1) + self.served(rounds - 1)[:, source + 1 :].sum(axis=1)
+        unit = self.unit[source]
+        if unit == 1:
+            first, last = self.rounds(source, np.array([start, end - 1]))
+            rounds = np.arange(first, last + 1)
+        else:
+            rounds = self.rounds(source, np.arange(start // unit, (end - 1) // unit + 1) * unit)
+        earlier, served = self.served(rounds - 1), self.served(rounds)
+        at, until = np.maximum(start, earlier[:, source]), np.minimum(end, served[:, source])
+        before = served[:, :source].sum(axis=1) + earlier[:, source + 1 :].sum(axis=1)
         pieces: list[tuple[int, int, int]] = []
         for a, b, shift in zip(at.tolist(), until.tolist(), before.tolist(), strict=True):
             while a < b:

@@ -50,6 +50,34 @@ def test_windows_hold_the_mixture():
     assert np.abs(mix[:400].mean(axis=0) / 2048 - [0.6, 0.3, 0.1]).max() < 0.001
 
 
+def test_every_window_holds_every_source():
+    schedule = packing.Schedule({f"s{k:02}": 10_007 for k in range(20)} | {"small": 300}, None, 2048, packing.RUN)
+    mix = np.zeros((99, 21), dtype=int)
+    taken = np.zeros(schedule.total.sum(), dtype=int)
+    for k in range(21):
+        for start in range(0, schedule.total[k], 777):
+            for _, position, length in schedule.place(k, start, min(start + 777, schedule.total[k])):
+                mix[position // 2048, k] += length
+                taken[position : position + length] += 1
+    assert (taken == 1).all()
+    equal = mix[:97, [k for source, k in schedule.sources.items() if source != "small"]]
+    # Where the small source is served a run of its own, the window is that much shorter for the others.
+    assert np.abs(equal - 2048 * 10_007 / schedule.total.sum()).max() <= packing.RUN
+
+
+def test_sources_outside_the_mixture_come_last():
+    schedule = packing.Schedule({"a": 40_000_000, "b": 50_000}, {"a": 1}, 2048, packing.RUN)
+    assert min(position for _, position, _ in schedule.place(1, 0, 50_000)) >= 39_000_000
+
+
+def test_a_very_long_run_of_white_space_is_encoded(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_500_000 + "b"
+    expected = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.encode(packing.load_encoder(tokenizer_dir), text, tokenizer_dir) == expected
+
+
 def test_special_token_text_matches_the_tokenizer(tokenizer_dir):
     from tokenizers import Tokenizer
 
