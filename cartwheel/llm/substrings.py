@@ -99,14 +99,13 @@ def pack_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def unpack_windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """doc_id, place and two digests of every window of packed runs."""
+    """doc_id, place and two digests, from independent hashes of the words, of every window of packed runs."""
     words = find_words(batch.column("words"))
-    hashes = word_hashes(words)
     windows = np.diff(words.first) - WINDOW + 1
     row = np.repeat(np.arange(len(windows)), windows)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
     start = words.first[row] + inside
-    a, b = (mix(r.stretches(hashes, start, start + WINDOW)) for r in _DIGESTS)
+    a, b = (mix(r.stretches(word_hashes(words, i), start, start + WINDOW)) for i, r in enumerate(_DIGESTS))
     doc, first = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "first"))
     return doc[row], first[row] + inside, a, b
 

@@ -7,6 +7,7 @@ multi-byte character, so scanning bytes finds whole words in any script.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+LONG_WORD = 64  # bytes; patterns in longer words can cancel out in a sum of powers
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -66,7 +68,7 @@ class Rolling:
         return (sums[end] - sums[start]) * self.inverses[start]
 
 
-_LETTERS = Rolling(0x9E3779B97F4A7C15)
+_LETTERS = Rolling(0x9E3779B97F4A7C15), Rolling(0xC2B2AE3D27D4EB4F)
 _SHINGLES = Rolling(0xD6E8FEB86659FD93)
 
 
@@ -99,10 +101,14 @@ def find_words(texts: pa.Array) -> Words:
     return Words(data, start, end, np.searchsorted(start, offsets), offsets)
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    sums = _LETTERS.stretches(words.data.astype(np.uint64) + np.uint64(1), words.start, words.end)
-    return mix(sums + (words.end - words.start).astype(np.uint64))
+def word_hashes(words: Words, which: int = 0) -> np.ndarray:
+    """A 64-bit hash of each word's bytes; ``which`` (0 or 1) chooses between two independent ones."""
+    sums = _LETTERS[which].stretches(words.data.astype(np.uint64) + np.uint64(1), words.start, words.end)
+    hashes = mix(sums + (words.end - words.start).astype(np.uint64))
+    for i in np.flatnonzero(words.end - words.start > LONG_WORD):
+        digest = hashlib.blake2b(words.data[words.start[i] : words.end[i]], digest_size=16).digest()
+        hashes[i] = int.from_bytes(digest[which * 8 : which * 8 + 8], "little")
+    return hashes
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -155,6 +155,15 @@ def test_repeated_passages_match_brute_force(corpus, crowded):
     assert all(r.text == texts[r.doc_id] for r in rows if not r.n_removed)
 
 
+def test_patterned_long_words_stay_apart(spark):
+    """Made-up words whose letters alternate so that sums of powers cancel out."""
+    pattern = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[x ^ flip] for x in pattern) for flip in (0, 1)]
+    rest = " ".join(f"w{i}" for i in range(49))
+    docs = spark.createDataFrame([(i, f"{word} {rest}") for i, word in enumerate([*words, words[0]])], "doc_id long, text string")
+    assert {(r.doc_id, r.n_removed) for r in substrings.remove_repeats(docs).collect()} == {(0, 0), (1, 0), (2, 50)}
+
+
 def test_steps_keep_columns_and_clean_rows(corpus):
     docs, texts = corpus
     for step in (exact_copies.drop_copies, near_copies.drop_near_copies, substrings.drop_repeats):
