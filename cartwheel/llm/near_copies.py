@@ -116,17 +116,31 @@ def shared_counts(n: int, owner: np.ndarray, item: np.ndarray) -> np.ndarray:
     return shared
 
 
+def shingles_by_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``count_shingles`` of all texts; hashing letters takes many times their size, so few are hashed at a time."""
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for low, high in slices(texts):
+        text, shingle = shingle_hashes(find_words(texts.slice(low, high - low)), SHINGLE_WORDS)
+        parts.append(count_shingles(text + low, shingle))
+    text, shingle, count = map(np.concatenate, zip(*parts, strict=True))
+    return text, shingle, count
+
+
 def multiset_overlaps(texts: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of each two texts; 1 if neither has any."""
-    text, shingle, count = count_shingles(*shingle_hashes(find_words(texts), SHINGLE_WORDS))
+    text, shingle, count = shingles_by_slice(texts)
     # The first, second and further occurrences of a shingle are items of their own, which makes the multiset a set.
     turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     item = mix(np.repeat(shingle, count) + turn.astype(np.uint64) * _STEP)
     shared = shared_counts(len(texts), np.repeat(text, count), item)
     sizes = np.bincount(text, weights=count, minlength=len(texts))
     np.fill_diagonal(shared, sizes)
-    total = sizes[:, None] + sizes
-    return np.where(total > 0, shared / np.maximum(total - shared, 1), 1.0)
+    either = sizes[:, None] + sizes
+    either -= shared
+    np.divide(shared, np.maximum(either, 1, out=either), out=shared)
+    empty = np.flatnonzero(sizes == 0)
+    shared[np.ix_(empty, empty)] = 1
+    return shared
 
 
 def smallest_connected(linked: np.ndarray) -> np.ndarray:
