@@ -85,8 +85,13 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
         F.sha2(F.concat("host", "path"), 256).alias("rule_digest"),
         F.struct(F.length("host"), F.length("path"), F.col("verdict"), F.concat("host", "path").alias("rule")).alias("found"),
     ).groupBy("rule_digest").agg(F.max("found").alias("found"))
-    same_prefix = F.substring("digest", 1, PREFIX_DIGITS) == F.substring("rule_digest", 1, PREFIX_DIGITS)
-    matched = expanded.join(listed, same_prefix & (F.col("digest") == F.col("rule_digest")), "left")
+    # Rules with one prefix stay together, so a page meets them by prefix alone and the digest decides afterwards.
+    prefixed = listed.groupBy(F.substring("rule_digest", 1, PREFIX_DIGITS).alias("prefix")).agg(
+        F.collect_list(F.struct("rule_digest", "found")).alias("candidates")
+    )
+    met = expanded.withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS)).join(prefixed, "prefix", "left")
+    confirmed = F.filter("candidates", lambda rule: rule["rule_digest"] == F.col("digest"))
+    matched = met.withColumn("found", F.get(confirmed, F.lit(0))["found"])
     best = matched.groupBy("page_id", "host", "path").agg(F.max("found").alias("best"))
     return best.select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")

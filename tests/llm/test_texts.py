@@ -134,6 +134,15 @@ def test_verdicts_match_sql(spark, data_root):
     assert {tuple(r) for r in url_rules.judge_pages(spark, f"{data_root}/sf0.01").collect()} == set(expected)
 
 
+def test_rules_with_one_prefix_are_told_apart(spark, monkeypatch):
+    urls = ["x://a.com/", "x://b.example.com/en/", "x://www.example.com/en/1", "x://a.net/fr/", "x://a.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    monkeypatch.setattr(url_rules, "PREFIX_DIGITS", 0)  # every rule has the empty prefix
+    got = {r.page_id: r.rule for r in url_rules.judge(pages, rules).collect()}
+    assert got == {0: "com/", 1: "example.com/en/", 2: "www.example.com/en/", 3: "net/fr/", 4: None}
+
+
 def test_odd_urls(spark):
     urls = [None, "no scheme", "http://", "HTTP://WWW.Example.COM", "x://a.com/?q", "x://com/", "x://notcom/", "x://É.net/es/a#b", "x://net/es"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit("x"))
