@@ -2,8 +2,8 @@
 
 A stream reads the digests of arriving documents. Its state, kept in RocksDB
 and never expired, holds for each digest how many copies came, the id of the
-copy that stays and where its content lies. Documents that hit a digest which
-others have are then compared byte by byte.
+copy that stays and where its content lies. Documents whose digest others have
+are then compared byte by byte with that copy, read from where it lies.
 """
 
 from __future__ import annotations
@@ -57,6 +57,24 @@ def read_groups(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def clashing_digests(texts: DataFrame, hits: DataFrame, hits_dir: str) -> DataFrame:
+    """(digest,) of the ``hits`` that stand for different texts.
+
+    ``texts`` has doc_id, digest, text and file; ``hits`` has digest, keep_id
+    and locator. Each text of a hit is compared with the copy that stays. Hits
+    are stored in ``hits_dir`` first, so their size is known: while they are
+    few, texts without copies are not shuffled.
+    """
+    hits.select("digest", "keep_id", "locator").write.parquet(hits_dir)
+    met = texts.join(texts.sparkSession.read.parquet(hits_dir), "digest")
+    is_stored = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("locator"))
+    stored = met.filter(is_stored).groupBy("digest").agg(F.min("text").alias("stored"))
+    # Copies collapse before the shuffle, so a large group costs no more than a small one.
+    copies = met.select("digest", "text").distinct()
+    other = ~F.col("text").eqNullSafe(F.col("stored"))
+    return copies.join(stored, "digest", "left").filter(other).select("digest").distinct()
+
+
 def mark_copies(docs: DataFrame, digest=content_digest) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, digest) for every row of ``docs``.
 
@@ -70,18 +88,16 @@ def mark_copies(docs: DataFrame, digest=content_digest) -> DataFrame:
     arrivals_dir = os.path.join(folder, "arrivals")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
-    texts.select("doc_id", "digest", F.input_file_name().alias("locator")).write.parquet(arrivals_dir)
+    texts = texts.withColumn("file", F.input_file_name())
+    texts.select("doc_id", "digest", F.col("file").alias("locator")).write.parquet(arrivals_dir)
     follow_arrivals(spark, arrivals_dir, folder)
     arrivals = spark.read.schema(_ARRIVALS).parquet(arrivals_dir).select("doc_id", "digest")
-    groups = read_groups(spark, folder).drop("locator")
-    marked = arrivals.join(groups, "digest")
-
-    # Copies collapse before the shuffle, so a large group costs no more than a small one.
-    pairs = texts.select("digest", "text").distinct()
-    different = pairs.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("digest")
+    groups = read_groups(spark, folder)
+    marked = arrivals.join(groups.drop("locator"), "digest")
+    different = clashing_digests(texts, groups.filter("group_size > 1"), os.path.join(folder, "hits"))
     if not different.isEmpty():
         # Different texts share these digests: group their rows by the text itself.
-        clashing = texts.join(different, "digest")
+        clashing = texts.drop("file").join(different, "digest")
         by_text = clashing.groupBy("digest", "text").agg(
             F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id")
         )

@@ -30,6 +30,17 @@ def test_texts_that_share_a_digest_stay_apart(corpus):
     assert marked.count() == len(texts)
 
 
+def test_copies_are_compared_with_the_stored_text(spark, scratch):
+    rows = [(1, "a", "x"), (2, "a", "x"), (3, "b", "y"), (4, "b", "other"), (None, "c", "z"), (None, "c", "w"), (7, "d", "v")]
+    spark.createDataFrame(rows, "doc_id long, digest string, text string").repartition(3).write.parquet(f"{scratch}/docs")
+    texts = spark.read.parquet(f"{scratch}/docs").withColumn("file", F.input_file_name())
+    kept = F.max(F.struct("doc_id", F.col("file").alias("locator"))).alias("kept")
+    hits = texts.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), kept).filter("n > 1")
+    hits = hits.select("digest", F.col("kept.doc_id").alias("keep_id"), "kept.locator")
+    found = exact_copies.clashing_digests(texts, hits, f"{scratch}/hits").collect()
+    assert sorted(r.digest for r in found) == ["b", "c"]
+
+
 def test_state_goes_on_over_restarts(spark, scratch):
     arrivals, state = f"{scratch}/arrivals", f"{scratch}/state"
     for ids in ([1, 5], [3, 9]):
