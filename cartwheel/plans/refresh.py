@@ -21,6 +21,14 @@ from cartwheel.sources import store
 from cartwheel.sources.uploads import Uploads
 
 
+class RefreshError(RuntimeError):
+    """Score tables that a refresh could not rebuild; ``failed`` has the error of each."""
+
+    def __init__(self, failed: dict[str, Exception]):
+        super().__init__("; ".join(f"{table}: {err}" for table, err in failed.items()))
+        self.failed = failed
+
+
 @dataclass
 class ReloadResult:
     table: DataFrame
@@ -74,7 +82,10 @@ def nightly_refresh(
     lifetime value, churn and cross-sell scores and models in turn.
 
     Returns one report row per step: ``step, table, rows, metric, status``;
-    for a reload the metric is the winning upload id.
+    for a reload the metric is the winning upload id. A score table that
+    cannot be rebuilt (too few rows after a reload, say) keeps its last
+    version; the others are still rebuilt, then ``RefreshError`` names all
+    that failed.
     """
     from cartwheel.plans.churn import score_churn
     from cartwheel.plans.clv import score_clv
@@ -95,12 +106,13 @@ def nightly_refresh(
         ("churn_scores", lambda: score_churn(churn_features(tx), folder), "test_auc"),
         ("cross_sell", lambda: score_cross_sell(tx, folder, cross_sell_seeds), None),
     ]
+    failed = {}
     for table, run, metric in steps:
-        # A model step that cannot train (too few rows after a reload, say)
-        # is reported and the next step still runs.
         try:
             _, step_report = run()
             report.append(("score", table, step_report["rows"], step_report.get(metric) if metric else None, "ok"))
         except (ValueError, RuntimeError, PySparkException) as err:
-            report.append(("score", table, None, None, f"failed: {err}"))
+            failed[table] = err
+    if failed:
+        raise RefreshError(failed) from next(iter(failed.values()))
     return spark.createDataFrame(report, "step string, table string, rows bigint, metric double, status string")

@@ -1,8 +1,11 @@
 import json
 import os
 
+import pytest
+
 from cartwheel import jobs, schemas
-from cartwheel.plans.refresh import append_transactions, reload_table
+from cartwheel.plans import churn, clv, cross_sell
+from cartwheel.plans.refresh import RefreshError, append_transactions, nightly_refresh, reload_table
 from cartwheel.sources import store
 from cartwheel.sources.uploads import Uploads, csv_ingest
 
@@ -39,3 +42,28 @@ def test_reload_writes_one_new_version(spark, scratch, tx):
     assert (result.upload_id, result.rows_loaded) == (2, 1)
     assert store.committed_versions(spark, os.path.join(scratch, "transactions")) == [0]
     assert result.table.count() == 1
+
+
+def test_refresh_tries_every_step_and_then_fails(spark, scratch, tx, products, households, monkeypatch):
+    ran = []
+
+    def step(name, error=None):
+        def run(*args):
+            ran.append(name)
+            if error:
+                raise error
+            return None, {"rows": 1}
+
+        return run
+
+    uploads = spark.createDataFrame(GOOD_TX, schemas.UPLOAD_LINES)
+    monkeypatch.setattr(clv, "score_clv", step("clv", ValueError("no rows to learn from")))
+    monkeypatch.setattr(churn, "score_churn", step("churn"))
+    monkeypatch.setattr(cross_sell, "score_cross_sell", step("cross-sell"))
+    with pytest.raises(RefreshError, match="clv_scores: no rows to learn from") as caught:
+        nightly_refresh(spark, uploads, tx, products, households, os.path.join(scratch, "a"))
+    assert ran == ["clv", "churn", "cross-sell"] and set(caught.value.failed) == {"clv_scores"}
+    monkeypatch.setattr(clv, "score_clv", step("clv"))
+    report = nightly_refresh(spark, uploads, tx, products, households, os.path.join(scratch, "b")).collect()
+    assert [r.table for r in report] == ["transactions", "products", "households", "clv_scores", "churn_scores", "cross_sell"]
+    assert {r.status for r in report} == {"ok"}
