@@ -17,6 +17,8 @@ from cartwheel.llm.tables import read_corpus_table
 from cartwheel.session import job_folder
 from cartwheel.streaming.sources import run_until_caught_up, use_rocksdb_state
 
+HASH_VALUES = 1 << 22
+
 _ARRIVALS = "doc_id long, digest string, locator string"
 
 
@@ -57,22 +59,34 @@ def read_groups(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` without most of those whose ``columns`` are not in ``keys``; none that is in ``keys`` goes missing.
+
+    Rows meet the keys by a hash of few values, so what is broadcast has at
+    most ``HASH_VALUES`` rows, however many keys there are.
+    """
+    short = F.pmod(F.xxhash64(*columns), F.lit(HASH_VALUES))
+    listed = keys.select(short.alias("_short")).distinct()
+    return rows.withColumn("_short", short).join(F.broadcast(listed), "_short", "left_semi").drop("_short")
+
+
 def clashing_digests(texts: DataFrame, hits: DataFrame, hits_dir: str) -> DataFrame:
     """(digest,) of the ``hits`` that stand for different texts.
 
     ``texts`` has doc_id, digest, text and file; ``hits`` has digest, keep_id
-    and locator. Each text of a hit is compared with the copy that stays. Hits
-    are stored in ``hits_dir`` first, so their size is known: while they are
-    few, texts without copies are not shuffled.
+    and locator. The copy that stays is looked up by its locator, and every
+    text with its digest is compared with it. Texts without copies are left
+    out before anything is shuffled. ``hits_dir`` is a new folder for the hits.
     """
-    hits.select("digest", "keep_id", "locator").write.parquet(hits_dir)
-    met = texts.join(texts.sparkSession.read.parquet(hits_dir), "digest")
-    is_stored = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("locator"))
-    stored = met.filter(is_stored).groupBy("digest").agg(F.min("text").alias("stored"))
+    hits.select("digest", F.col("keep_id").alias("doc_id"), F.col("locator").alias("file")).write.parquet(hits_dir)
+    hits = texts.sparkSession.read.parquet(hits_dir)
+    place = ["digest", "doc_id", "file"]
+    same_place = [F.col(f"hit.{c}").eqNullSafe(F.col(f"own.{c}")) for c in place]
+    own = possibly_among(texts, hits, *place).alias("own")
+    stored = hits.alias("hit").join(own, same_place, "left").groupBy("hit.digest").agg(F.min("own.text").alias("stored"))
     # Copies collapse before the shuffle, so a large group costs no more than a small one.
-    copies = met.select("digest", "text").distinct()
-    other = ~F.col("text").eqNullSafe(F.col("stored"))
-    return copies.join(stored, "digest", "left").filter(other).select("digest").distinct()
+    copies = possibly_among(texts.select("digest", "text"), hits, "digest").distinct()
+    return copies.join(stored, "digest").filter(~F.col("text").eqNullSafe(F.col("stored"))).select("digest").distinct()
 
 
 def mark_copies(docs: DataFrame, digest=content_digest) -> DataFrame:
