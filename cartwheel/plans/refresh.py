@@ -47,8 +47,7 @@ def reload_table(uploads: Uploads, table: str, current: DataFrame, folder: str)
     winner = uploads.last_accepted(table)
     if winner is None:
         return ReloadResult(current.select(*cols), None, None)
-    rows = uploads.accepted_rows(table)
-    rows = rows.filter(rows["upload_id"] == winner).select(*cols)
+    rows = uploads.rows_of(winner, table).select(*cols)
     table_dir = os.path.join(folder, table)
     count = store.replace_table(rows, table_dir)
     return ReloadResult(store.read_current(current.sparkSession, table_dir), winner, count)

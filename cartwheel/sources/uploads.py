@@ -88,30 +88,34 @@ def recognised_table(target: Column) -> Column:
 
 def upload_headers(clean: DataFrame) -> DataFrame:
     """One row per upload: arrival time, target, file name, table and header names."""
+    first_line = F.max(F.when(F.col("line_no") == 1, F.col("text")))
     meta = clean.groupBy("upload_id").agg(
         F.min("uploaded_at").alias("uploaded_at"),
         F.min("target").alias("target"),
         F.min("file_name").alias("file_name"),
+        first_line.alias("header"),
     )
-    header = clean.filter((F.col("line_no") == 1) & (F.col("text") != "")).select(
-        "upload_id", F.transform(split_fields(F.col("text")), lambda n: F.lower(F.trim(n))).alias("names")
-    )
-    return meta.join(header, "upload_id", "left").select(
+    names = F.transform(split_fields(F.col("header")), lambda n: F.lower(F.trim(n)))
+    return meta.select(
         "upload_id",
         "uploaded_at",
         "target",
         "file_name",
         recognised_table(F.col("target")).alias("table"),
-        F.coalesce(F.col("names"), F.array().cast("array<string>")).alias("names"),
+        F.when(F.col("header") != "", names).otherwise(F.array().cast("array<string>")).alias("names"),
     )
 
 
 def data_lines(clean: DataFrame, headers: DataFrame) -> DataFrame:
-    """Non-empty lines after the header, with their upload's table and header."""
+    """Non-empty lines after the header, with their upload's table and header.
+
+    Text compresses well, so Spark takes the lines for far smaller than they are
+    and would send all of them to every task. The merge hint keeps them spread.
+    """
     body = clean.filter((F.col("line_no") > 1) & (F.col("text") != "")).select(
         "upload_id", "line_no", split_fields(F.col("text")).alias("fields")
     )
-    return body.join(headers.select("upload_id", "uploaded_at", "table", "names"), "upload_id")
+    return body.join(headers.select("upload_id", "uploaded_at", "table", "names").hint("merge"), "upload_id")
 
 
 def _table_columns(table: Column) -> Column:
@@ -255,6 +259,10 @@ class Uploads:
         lines = self.lines.filter(F.col("table") == table).join(ok, "upload_id", "left_semi")
         return parse_rows(lines, schemas.RELOADABLE[table])
 
+    def rows_of(self, upload_id: int, table: str) -> DataFrame:
+        """Typed data rows of one upload for ``table`` that is known to be accepted."""
+        return parse_rows(self.lines.filter(F.col("upload_id") == F.lit(upload_id)), schemas.RELOADABLE[table])
+
     def last_accepted(self, table: str) -> int | None:
         """The upload that wins for ``table``: the latest accepted one by
         arrival time, then upload id. One value is gathered to the driver."""
@@ -275,8 +283,7 @@ class Uploads:
         schema = schemas.RELOADABLE[table]
         if winner is None:
             return current.select(*[f.name for f in schema.fields])
-        rows = self.accepted_rows(table).filter(F.col("upload_id") == F.lit(winner))
-        return rows.select(*[f.name for f in schema.fields])
+        return self.rows_of(winner, table).select(*[f.name for f in schema.fields])
 
 
 def csv_ingest(upload_lines: DataFrame) -> DataFrame:

@@ -123,3 +123,10 @@ def test_odd_fields_split(spark):
     rows = spark.createDataFrame([(k,) for k in lines], "line string")
     got = [r[0] for r in rows.select(split_fields(rows.line)).collect()]
     assert [[f or "" for f in fields] for fields in got] == list(lines.values())
+
+
+def test_data_lines_are_not_sent_to_every_task(spark, lines, tmp_path):
+    lines.write.parquet(str(tmp_path / "lines"))
+    stored = Uploads(spark.read.parquet(str(tmp_path / "lines")))
+    plan = stored.lines._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
