@@ -1,9 +1,9 @@
 """Products to offer each household: the best ones of ranked lists that it has never bought.
 
 A list belongs to a product, and a household follows the lists of the products
-it has bought. Of a list it can only need as many entries as it wants products
-plus as many as it has bought, so a household with few purchases reads few rows
-and no household meets the whole catalogue.
+it has bought. What it has bought is struck out of each list first, and only the
+best targets left in each are merged, so the rows that are sorted depend on how
+many products are wanted and not on the length of lists or purchase histories.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cartwheel.functions.columns import as_date
 from cartwheel.operators.baskets import attach_probability, seed_products
 from cartwheel.session import reliable_checkpoint
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 1_000_000  # lists with more targets than this in all are not sent to every task
 BEST_SELLERS = -1  # the list that every household follows; no product has this id
 
 
@@ -36,27 +36,32 @@ def best_unbought(owned: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     it. Returns hshd_num, rank, target, list and score.
     """
     longest = owned.agg(F.max(F.size("products"))).first()[0] or 0
-    lists = lists.filter(F.col("place") <= k + longest)
-    if lists.count() <= BROADCAST_ROWS:
+    entries = F.array_sort(F.collect_list(F.struct("place", "target", "score")))
+    # One row per list; the callers' seeds bound their number.
+    lists = reliable_checkpoint(
+        lists.filter(F.col("place") <= k + longest)
+        .groupBy("list")
+        .agg(entries.alias("entries"))
+        .select("list", F.col("entries.target").alias("targets"), F.col("entries.score").alias("scores"))
+    )
+    lengths = {r["list"]: r["n"] for r in lists.select("list", F.size("targets").alias("n")).collect()}
+    known = F.array(*map(F.lit, lengths)).cast("array<bigint>")
+    if sum(lengths.values()) <= BROADCAST_ROWS:
         lists = F.broadcast(lists)
-    # A bought product without a list stays as a row without a score, which strikes it out as a target.
-    bought = owned.select(
-        "hshd_num",
-        F.size("products").alias("n"),
-        F.explode(F.concat("products", "follows")).alias("list"),
+    followed = owned.select(
+        "hshd_num", "products", F.explode(F.array_intersect(F.concat("products", "follows"), known)).alias("list")
+    )
+    # A household has bought at most as many targets of a list as it has bought products.
+    reach = F.slice("targets", 1, F.size("products") + k)
+    left = F.slice(F.array_except(reach, "products"), 1, k)
+    found = followed.join(lists, "list").select(
+        "hshd_num", "list", "targets", "scores", F.explode(left).alias("target")
     )
-    reach = F.col("place") <= k + F.col("n")
-    found = bought.join(lists, "list", "left").filter(F.col("place").isNull() | reach)
-    entry = F.struct("score", (-F.col("list")).alias("list"))
-    strike = F.struct(F.col("list").alias("target"), F.lit(None).cast("struct<score:double,list:bigint>").alias("entry"))
-    rows = F.when(F.col("place").isNull(), F.array(strike)).when(
-        F.col("place") == 1, F.array(strike, F.struct("target", entry.alias("entry")))
-    ).otherwise(F.array(F.struct("target", entry.alias("entry"))))
+    score = F.element_at("scores", F.array_position("targets", F.col("target")).cast("int"))
     merged = (
-        found.select("hshd_num", F.explode(rows).alias("row"))
-        .groupBy("hshd_num", F.col("row.target").alias("target"))
-        .agg(F.max("row.entry").alias("best"), F.bool_or(F.col("row.entry").isNull()).alias("bought"))
-        .filter(~F.col("bought"))
+        found.select("hshd_num", "target", F.struct(score.alias("score"), (-F.col("list")).alias("list")).alias("entry"))
+        .groupBy("hshd_num", "target")
+        .agg(F.max("entry").alias("best"))
     )
     order = Window.partitionBy("hshd_num").orderBy(F.desc("best.score"), "target")
     ranked = merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -120,3 +120,22 @@ def test_no_lines(spark):
     assert basket_rules.basket_rules(nothing).collect() == []
     assert recommendations.household_recommendations(nothing).collect() == []
     assert [r.households for r in recommendations.recommendation_backtest(nothing, k=2).collect()] == [0] * 4
+
+
+def test_long_lists_and_histories_yield_few_rows(spark):
+    # Made-up lists: 20 with 300 targets each, and one household that has bought 150 products.
+    scores = spark.range(20 * 300).selectExpr("id div 300 list", "id % 300 target", "CAST(id % 7 AS DOUBLE) score")
+    owned = spark.sql("SELECT 1L hshd_num, sequence(0L, 149L) products, CAST(array() AS array<bigint>) follows")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        best = recommendations.best_unbought(owned, recommendations.ranked_lists(scores), 5)
+        assert len(best.collect()) == 5
+        nodes, made = [best._jdf.queryExecution().executedPlan()], []
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName() == "Generate":
+                made.append(node.metrics().apply("numOutputRows").value())
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(made) == [20, 20 * 5]
