@@ -31,6 +31,7 @@ from cartwheel.plans.modeling import (
     assembler,
     fill_stage,
     load_pipeline,
+    persisted,
     raw_margin,
     read_json,
     save_pipeline,
@@ -106,7 +107,7 @@ def fit_churn(
     features: list[str] | None = None,
 ) -> ChurnFit:
     features = list(features or FEATURES)
-    split = split_three_way(frame, ["hshd_num"], [LABEL], 0.4, 0.5, seed).persist()
+    split = persisted(split_three_way(frame, ["hshd_num"], [LABEL], 0.4, 0.5, seed))
     train = split.filter(F.col("split") == "train")
     classes = {r[LABEL] for r in train.select(LABEL).distinct().collect()}
     if classes != {0, 1}:
@@ -143,7 +144,7 @@ def fit_before(tx: DataFrame, as_of: dt.date, inactive_days: int, max_iter: int)
     """Trees learned from the frame whose labels end the day before those of the ``as_of`` frame begin,
     and its number of rows; no trees without a row. Lines after that day cannot reach the model."""
     end = as_of - dt.timedelta(days=inactive_days + 1)
-    train = churn_features_forward(tx.filter(F.col("purchase") <= F.lit(end)), end, inactive_days).persist()
+    train = persisted(churn_features_forward(tx.filter(F.col("purchase") <= F.lit(end)), end, inactive_days))
     try:
         n_train = train.count()
         return fit_trees(train, exact_medians(train, FEATURES), max_iter) if n_train else None, n_train
@@ -162,7 +163,7 @@ def backtest_churn(tx: DataFrame, test_dates: list[str], inactive_days: int = 56
 
     def run(as_of: dt.date) -> tuple:
         trees, n_train = fit_before(tx, as_of, inactive_days, max_iter)
-        test = churn_features_forward(tx, as_of, inactive_days).persist()
+        test = persisted(churn_features_forward(tx, as_of, inactive_days))
         try:
             n_test, churned = test.agg(F.count(F.lit(1)), F.sum(LABEL)).first()
             recency_auc = roc_auc_value(test, LABEL, "recency_days") if n_test else None

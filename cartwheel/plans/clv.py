@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.metrics import mean_absolute_error
 from cartwheel.operators.ordering import exact_medians
 from cartwheel.operators.prep import split_holdout
-from cartwheel.plans.modeling import assembler, fill_stage, load_pipeline, save_pipeline
+from cartwheel.plans.modeling import assembler, fill_stage, load_pipeline, persisted, save_pipeline
 from cartwheel.sources.store import publish_scores, read_current
 
 FEATURES = ["hist_spend", "hist_baskets", "recency_days"]
@@ -69,7 +69,7 @@ def fit_clv(
 ) -> ClvFit:
     """Split, learn training medians, fit, and measure hold-out MAE."""
     if split is None:
-        split = split_holdout(frame, ["hshd_num"], test_fraction, split_seed).persist()
+        split = persisted(split_holdout(frame, ["hshd_num"], test_fraction, split_seed))
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     medians = exact_medians(train, FEATURES)
@@ -102,7 +102,7 @@ def score_clv(frame: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
 
 def compare_models(frame: DataFrame, seed: int = 42) -> DataFrame:
     """Hold-out MAE of linear regression, random forest and boosted trees on one split."""
-    split = split_holdout(frame, ["hshd_num"], 0.2, 117).persist()
+    split = persisted(split_holdout(frame, ["hshd_num"], 0.2, 117))
     candidates = {
         "linear_regression": LinearRegression(featuresCol="features", labelCol=LABEL),
         "random_forest": RandomForestRegressor(featuresCol="features", labelCol=LABEL, seed=seed),

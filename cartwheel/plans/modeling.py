@@ -9,6 +9,7 @@ when it was fitted.
 from __future__ import annotations
 
 import json
+import math
 import os
 
 from pyspark.ml import PipelineModel
@@ -17,6 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.session import reliable_checkpoint
+
+ROWS_PER_TASK = 50_000
+
 
 def _double_literal(value: float | None) -> str:
     # repr() of a float round-trips exactly through a string cast.
@@ -73,5 +78,11 @@ def model_path(root: str, name: str) -> str:
 
 
 def persisted(df: DataFrame) -> DataFrame:
-    """Materialise a frame that several fits and scorings read."""
-    return df.persist()
+    """Materialise a frame that several fits and scorings read, in few partitions.
+
+    Boosting runs hundreds of short jobs over the frame, each with a task per
+    partition. A frame has as many partitions as the shuffle of the purchase
+    lines behind it, most of them nearly empty; here its own rows decide.
+    """
+    rows = reliable_checkpoint(df)
+    return rows.coalesce(max(1, math.ceil(rows.count() / ROWS_PER_TASK))).persist()

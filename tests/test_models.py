@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources.tables import read_transactions
 from cartwheel.plans import churn, clv, cross_sell
-from cartwheel.plans.modeling import fill_stage
+from cartwheel.plans.modeling import fill_stage, persisted
 
 
 def _clv_frame(spark, n=400):
@@ -139,3 +139,10 @@ def test_backtest_rows(spark, tx):
     rows = churn.backtest_churn(tx, ["2018-01-01", "2020-06-19"], 56, max_iter=2).collect()
     assert tuple(rows[0])[1:] == (0, 0, None, None, None)
     assert (rows[1].n_test, rows[1].auc is None) == (3, True)
+
+
+def test_frames_for_fitting_have_few_partitions(spark):
+    frame = persisted(spark.range(0, 1000, 1, 64))
+    assert frame.rdd.getNumPartitions() == 1
+    assert sorted(r.id for r in frame.collect()) == list(range(1000))
+    frame.unpersist()
