@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 from cartwheel.operators import baskets, households, reports
+from cartwheel.sources.tables import read_products, read_transactions
 
 
 def test_search_orders_newest_first_and_keeps_repeats(tx, products):
@@ -186,3 +187,14 @@ def test_spend_totals_keep_the_line_sum_type(tx, products):
     for df in (reports.top_departments(tx, products), reports.department_weekly_spend(tx, products),
                reports.weekly_spend(tx)):
         assert df.schema["total"].dataType.simpleString() == "decimal(28,2)"
+
+
+def test_top_pairs_are_the_head_of_all_pairs(spark, data_root):
+    tx, products = (read(spark, f"{data_root}/sf0.001") for read in (read_transactions, read_products))
+    counts = {(r.product_a, r.product_b): r.cnt for r in baskets.product_pair_counts(tx, products).collect()}
+    ranked = sorted(((pair, n) for pair, n in counts.items()), key=lambda x: (-x[1], x[0]))
+    for k in (0, 1, 15, len(ranked) + 1):
+        got = [((r.product_a, r.product_b), r.cnt) for r in baskets.top_product_pairs(tx, products, k).collect()]
+        assert got == ranked[:k]
+    most = {r.product_num: r.most for r in baskets.pair_limits(tx, products).collect()}
+    assert all(n <= min(most[a], most[b]) for (a, b), n in counts.items())
