@@ -106,13 +106,15 @@ def fit_churn(
     seed: int = 42,
     features: list[str] | None = None,
 ) -> ChurnFit:
+    """Split, fit and calibrate. Where all households share one label, say after
+    a short table was loaded, the model answers that label's smoothed share and
+    there is no AUC."""
     features = list(features or FEATURES)
     split = persisted(split_three_way(frame, ["hshd_num"], [LABEL], 0.4, 0.5, seed))
     train = split.filter(F.col("split") == "train")
-    classes = {r[LABEL] for r in train.select(LABEL).distinct().collect()}
-    if classes != {0, 1}:
+    if train.isEmpty():
         split.unpersist()
-        raise ValueError(f"churn training rows hold labels {sorted(classes)}; both 0 and 1 are needed")
+        raise ValueError("there are no churn training rows")
     medians = exact_medians(train, features)
     trees = fit_trees(train, medians, max_iter, learning_rate, seed)
     calibration_rows = trees.transform(split.filter(F.col("split") == "calibration")).withColumn(

@@ -86,6 +86,14 @@ def test_churn_calibrated_scores(spark, scratch):
     assert again == sorted(tuple(r) for r in scored.collect())
 
 
+def test_churn_scores_households_that_all_share_a_label(spark):
+    for label in (0, 1):
+        frame = _churn_frame(spark, 50).withColumn("churn", F.lit(label))
+        fit = churn.fit_churn(frame, max_iter=2)
+        assert fit.test_auc is None
+        assert all(abs(r.churn_prob - label) < 0.1 for r in churn.churn_scores(fit.model, frame).collect())
+
+
 SPLIT = "seed_prod long, basket_num long, label int, basket_spend double, basket_items long, dow string, split string"
 
 
