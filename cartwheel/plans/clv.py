@@ -60,6 +60,15 @@ class ClvFit:
     split: DataFrame
 
 
+def split_frame(frame: DataFrame, test_fraction: float = 0.2, seed: int = 117) -> DataFrame:
+    """The frame with its hold-out ``split``. Splitting reads the frame several times, so it is computed once."""
+    rows = persisted(frame)
+    try:
+        return persisted(split_holdout(rows, ["hshd_num"], test_fraction, seed))
+    finally:
+        rows.unpersist()
+
+
 def fit_clv(
     frame: DataFrame,
     regressor=None,
@@ -69,7 +78,7 @@ def fit_clv(
 ) -> ClvFit:
     """Split, learn training medians, fit, and measure hold-out MAE."""
     if split is None:
-        split = persisted(split_holdout(frame, ["hshd_num"], test_fraction, split_seed))
+        split = split_frame(frame, test_fraction, split_seed)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     medians = exact_medians(train, FEATURES)
@@ -102,7 +111,7 @@ def score_clv(frame: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
 
 def compare_models(frame: DataFrame, seed: int = 42) -> DataFrame:
     """Hold-out MAE of linear regression, random forest and boosted trees on one split."""
-    split = persisted(split_holdout(frame, ["hshd_num"], 0.2, 117))
+    split = split_frame(frame)
     candidates = {
         "linear_regression": LinearRegression(featuresCol="features", labelCol=LABEL),
         "random_forest": RandomForestRegressor(featuresCol="features", labelCol=LABEL, seed=seed),
@@ -121,8 +130,8 @@ def model_roundtrip(frame: DataFrame, model_dir: str) -> DataFrame:
     fit = fit_clv(frame)
     save_pipeline(fit.model, model_dir)
     loaded = load_pipeline(model_dir)
-    fitted = fit.model.transform(frame).select("hshd_num", F.col("prediction").alias("pred_fitted"))
-    again = loaded.transform(frame).select("hshd_num", F.col("prediction").alias("pred_loaded"))
+    fitted = fit.model.transform(fit.split).select("hshd_num", F.col("prediction").alias("pred_fitted"))
+    again = loaded.transform(fit.split).select("hshd_num", F.col("prediction").alias("pred_loaded"))
     fit.split.unpersist()
     return fitted.join(again, "hshd_num").select("hshd_num", "pred_fitted", "pred_loaded")
 
