@@ -133,11 +133,15 @@ def churn_scores(model: CalibratedChurnModel, frame: DataFrame) -> DataFrame:
 def score_churn(
     frame: DataFrame, out_dir: str, max_iter: int = 200, features: list[str] | None = None
 ) -> tuple[DataFrame, dict]:
-    """Fit, calibrate, report the test AUC, save the model, publish ``churn_scores``."""
+    """Fit, calibrate, report the test AUC, save the model, publish ``churn_scores``.
+
+    The split and the scoring read the frame several times, so it is computed once."""
+    frame = persisted(frame)
     fit = fit_churn(frame, max_iter=max_iter, features=features)
     model_dir = fit.model.save(os.path.join(out_dir, "models", "churn"))
     rows = publish_scores(churn_scores(fit.model, frame), os.path.join(out_dir, "churn_scores"), ["hshd_num"])
     fit.split.unpersist()
+    frame.unpersist()
     report = {"test_auc": fit.test_auc, "rows": rows, "model": model_dir, "medians": fit.medians}
     return read_current(frame.sparkSession, os.path.join(out_dir, "churn_scores")), report
 

@@ -94,6 +94,24 @@ def test_churn_scores_households_that_all_share_a_label(spark):
         assert all(abs(r.churn_prob - label) < 0.1 for r in churn.churn_scores(fit.model, frame).collect())
 
 
+@pytest.mark.parametrize("job", ["churn", "clv"])
+def test_model_jobs_compute_their_frame_once(spark, scratch, job):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    frame = _churn_frame(spark, 100) if job == "churn" else _clv_frame(spark, 100)
+    frame = frame.mapInPandas(counted, frame.schema)
+    if job == "churn":
+        churn.score_churn(frame, scratch, max_iter=1)
+    else:
+        clv.fit_clv(frame, clv.boosted_trees(max_iter=1))
+    assert rows.value == 100
+
+
 SPLIT = "seed_prod long, basket_num long, label int, basket_spend double, basket_items long, dow string, split string"
 
 
