@@ -30,6 +30,8 @@ def frequent_sets(tx: DataFrame, least: int) -> DataFrame:
     kept = bought.join(single.select("product_num"), "product_num", "left_semi")
     baskets = kept.groupBy("basket_num").agg(F.collect_list("product_num").alias("items")).filter(F.size("items") > 1)
     alone = single.select(F.array("product_num").alias("items"), "baskets")
+    # FP-growth reads the baskets several times.
+    baskets = reliable_checkpoint(baskets)
     n = baskets.count()
     if n < least:
         return alone

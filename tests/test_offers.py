@@ -59,6 +59,19 @@ def test_rules_of_every_size(spark, rows, support):
     assert support > 0.05 or max(len(s) for s in frequent) > 2
 
 
+def test_baskets_are_gathered_once(spark, rows):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = purchase_lines(spark, rows)
+    basket_rules.frequent_sets(lines.mapInPandas(counted, lines.schema), 5).collect()
+    assert seen.value <= 3 * len(rows)
+
+
 def test_support_limit_is_exact():
     assert basket_rules.least_baskets(0.07, 100) == 7  # 0.07 * 100 is above 7 in floating point
     assert basket_rules.least_baskets(0.005, 0) == 1
