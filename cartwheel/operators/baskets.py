@@ -248,7 +248,8 @@ def basket_training_set(features: DataFrame) -> DataFrame:
     """Seed-basket rows labelled 1, plus a copy of each labelled 0 with target -1.
 
     Each row is emitted twice by exploding a two-element label array, so the
-    features are computed once rather than once per copy.
+    features are computed once rather than once per copy. A ``split`` that the
+    features have goes to both copies.
     """
     doubled = features.withColumn("label", F.explode(F.array(F.lit(1), F.lit(0))))
     return doubled.select(
@@ -259,6 +260,7 @@ def basket_training_set(features: DataFrame) -> DataFrame:
         "basket_spend",
         "basket_items",
         "dow",
+        *[c for c in features.columns if c == "split"],
     )
 
 # Reference SQL (DuckDB, over views named after the tables), in the plain

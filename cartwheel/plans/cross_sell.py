@@ -45,9 +45,11 @@ _MODEL = "seed_prod long, n_train long, n_test long, auc double, base_prob doubl
 
 def training_split(tx: DataFrame, n_seeds: int = 40, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """The labelled seed-basket rows, split 80/20 within each (seed, label);
-    both rows of a basket land on the same side."""
-    rows = basket_training_set(seed_basket_features(tx, seed_products(tx, n_seeds)))
-    return split_holdout(rows, ["seed_prod", "basket_num"], test_fraction, seed, strata=["seed_prod", "label"])
+    both rows of a basket land on the same side.
+
+    Baskets are dealt out before they are labelled, so each is sorted once."""
+    features = seed_basket_features(tx, seed_products(tx, n_seeds))
+    return basket_training_set(split_holdout(features, ["seed_prod", "basket_num"], test_fraction, seed, strata=["seed_prod"]))
 
 
 def binned_counts(split: DataFrame) -> DataFrame:

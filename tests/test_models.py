@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators import baskets
+from cartwheel.operators.prep import split_holdout
 from cartwheel.sources.tables import read_transactions
 from cartwheel.plans import churn, clv, cross_sell
 from cartwheel.plans.modeling import fill_stage, persisted
@@ -135,6 +137,16 @@ def test_cross_sell_models_find_a_signal(spark):
     assert r.probe_prob < 0.1
 
 
+def test_baskets_are_split_before_they_are_labelled(spark, tx):
+    split = cross_sell.training_split(tx, n_seeds=3)
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode([1,0])") < plan.index("Window")
+    features = baskets.seed_basket_features(tx, baskets.seed_products(tx, 3))
+    keys = ["seed_prod", "basket_num"]
+    labelled = split_holdout(baskets.basket_training_set(features), keys, 0.2, 42, strata=["seed_prod", "label"])
+    assert sorted(map(str, split.select(labelled.columns).collect())) == sorted(map(str, labelled.collect()))
+
+
 def test_cross_sell_keeps_the_smallest_targets(spark, scratch, data_root):
     tx = read_transactions(spark, f"{data_root}/sf0.001")
     table, report = cross_sell.score_cross_sell(tx, scratch, n_seeds=15, max_iter=3)
