@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import baskets, reports, scores
+from cartwheel.session import reliable_checkpoint
 
 
 def _positions(df: DataFrame, dataset: str, label, value, order) -> DataFrame:
@@ -32,7 +33,8 @@ def dashboard_datasets(tx: DataFrame, products: DataFrame, n_seeds: int = 40) ->
     weekly = reports.weekly_spend(tx)
     depts = reports.top_departments(tx, products, 10)
     pairs = baskets.top_product_pairs(tx, products, 15)
-    attach = baskets.attach_probability(tx, baskets.seed_products(tx, n_seeds))
+    # Two datasets read it: at most a row for each seed and product.
+    attach = reliable_checkpoint(baskets.attach_probability(tx, baskets.seed_products(tx, n_seeds)))
     rules = scores.top_cross_sell(attach, 10)
     seeds = scores.cross_sell_seeds(attach)
     parts = [

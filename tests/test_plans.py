@@ -41,6 +41,11 @@ def test_no_cartesian_products_or_python(spark, folder, name):
         assert bad not in plan, bad
 
 
+def test_dashboard_computes_attachment_once(spark, folder):
+    plan = _plan(jobs.dashboard_datasets(spark, folder))
+    assert plan.count("Scan ExistingRDD[seed_prod") == 2  # the best rules and the list of seeds
+
+
 def test_per_household_limit_runs_before_the_shuffle(spark, folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
