@@ -35,6 +35,8 @@ def follow_arrivals(spark: SparkSession, arrivals_dir: str, state_dir: str) -> N
     use_rocksdb_state(spark)
     # Small stores would otherwise take several megabytes each before they hold anything.
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # A store for each partition would otherwise stay in the executors' memory after its batch.
+    spark.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     arrivals = spark.readStream.schema(_ARRIVALS).parquet(arrivals_dir)
     groups = arrivals.groupBy("digest").agg(
         F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "locator")).alias("kept_copy")

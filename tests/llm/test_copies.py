@@ -49,6 +49,7 @@ def test_state_goes_on_over_restarts(spark, scratch):
         exact_copies.follow_arrivals(spark, arrivals, state)
     got = {(r.digest, r.group_size, r.keep_id) for r in exact_copies.read_groups(spark, state).collect()}
     assert got == {("same", 3, 9), ("other", 1, 5)}
+    assert spark.conf.get("spark.sql.streaming.stateStore.unloadOnCommit") == "true"
 
 
 def shingles(text):
