@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.session import reliable_checkpoint
 
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 100_000  # from which a further task is worth its own histograms
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 def _double_literal(value: float | None) -> str:
@@ -77,6 +78,15 @@ def model_path(root: str, name: str) -> str:
     return os.path.join(root, "models", name)
 
 
+def tasks_for(rows: int, cores: int) -> int:
+    """Into how many partitions a training frame of ``rows`` rows is dealt.
+
+    For every tree level each partition builds and shuffles histograms of its
+    own, so more partitions than cores only add work, unless they would not fit.
+    """
+    return max(1, min(math.ceil(rows / ROWS_PER_TASK), cores), math.ceil(rows / MOST_ROWS_PER_TASK))
+
+
 def persisted(df: DataFrame) -> DataFrame:
     """Materialise a frame that several fits and scorings read, in few partitions.
 
@@ -85,4 +95,4 @@ def persisted(df: DataFrame) -> DataFrame:
     lines behind it, most of them nearly empty; here its own rows decide.
     """
     rows = reliable_checkpoint(df)
-    return rows.coalesce(max(1, math.ceil(rows.count() / ROWS_PER_TASK))).persist()
+    return rows.coalesce(tasks_for(rows.count(), df.sparkSession.sparkContext.defaultParallelism)).persist()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import baskets
 from cartwheel.operators.prep import split_holdout
 from cartwheel.sources.tables import read_transactions
-from cartwheel.plans import churn, clv, cross_sell
+from cartwheel.plans import churn, clv, cross_sell, modeling
 from cartwheel.plans.modeling import fill_stage, persisted
 
 
@@ -184,3 +184,16 @@ def test_frames_for_fitting_have_few_partitions(spark):
     assert frame.rdd.getNumPartitions() == 1
     assert sorted(r.id for r in frame.collect()) == list(range(1000))
     frame.unpersist()
+
+
+def test_frames_for_fitting_have_no_more_partitions_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    frame = persisted(spark.range(0, 1000, 1, 4 * cores))
+    assert frame.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in frame.collect()) == list(range(1000))
+    frame.unpersist()
+
+
+def test_frames_too_large_for_the_cores_have_more_partitions():
+    assert modeling.tasks_for(3 * modeling.MOST_ROWS_PER_TASK, 2) == 3
